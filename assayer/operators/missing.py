@@ -101,7 +101,8 @@ def fit_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
 
 
 def fit_modes(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    return {r["column_name"]: r["mode"] for r in column_modes(df, columns).collect()}
+    found = {r["column_name"]: r["mode"] for r in column_modes(df, columns, with_empty=False).collect()}
+    return {c: found.get(c) for c in columns}
 
 
 def fill_values(df: DataFrame, values: dict[str, float | None]) -> DataFrame:

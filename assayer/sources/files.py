@@ -60,7 +60,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by ``write_csv`` under a declared schema (no inference pass)."""
     reader = spark.read.schema(schema)
     for k, v in CSV_OPTIONS.items():
-        reader = reader.option(k, v)
+        if k != "emptyValue":  # on read, a quoted empty field already yields ""
+            reader = reader.option(k, v)
     return reader.csv(path)
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from assayer.runtime import latest_complete_run, new_run_name
 
@@ -56,13 +57,22 @@ def write_csv(df: DataFrame, root: str) -> str:
     return path
 
 
+# Marks a quoted empty field while reading, so it is not taken for the unquoted empty NULL.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV written by ``write_csv`` under a declared schema (no inference pass)."""
+    """Read CSV written by ``write_csv`` under a declared schema (no inference pass).
+
+    An unquoted empty field is NULL and a quoted empty field the empty string.
+    """
     reader = spark.read.schema(schema)
     for k, v in CSV_OPTIONS.items():
-        if k != "emptyValue":  # on read, a quoted empty field already yields ""
-            reader = reader.option(k, v)
-    return reader.csv(path)
+        reader = reader.option(k, _EMPTY_MARK if k == "emptyValue" else v)
+    df = reader.csv(path)
+    fixes = {f.name: F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
+             for f in schema.fields if isinstance(f.dataType, StringType)}
+    return df.withColumns(fixes) if fixes else df
 
 
 def latest_csv(spark: SparkSession, root: str) -> str | None:

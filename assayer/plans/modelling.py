@@ -60,6 +60,14 @@ def cluster_summary(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, centre_latitude double, centre_longitude double, size bigint")
 
 
+def cluster_logerror_means(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
+    """Rows and mean log error of each location cluster: does the supplied estimate err
+    differently in different places?"""
+    _, labelled = location_segments(strict_rows(spark, base), k)
+    return labelled.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("logerror").alias("mean_logerror"))
+
+
 def elbow_curve(spark: SparkSession, base: str, ks: range = range(2, 13)) -> DataFrame:
     """Within-cluster sum of squares of k-means on the recovered estimate for each k."""
     fits = kmeans_sweep(strict_rows(spark, base), ["estimated"], list(ks))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.features import log_error_from_estimate
-from assayer.operators.cluster import KMeansFit, kmeans, kmeans_sweep
+from assayer.operators.cluster import KMeansFit, kmeans, kmeans_many, kmeans_sweep
 from assayer.operators.encode import cluster_indicators
 from assayer.operators.evaluate import rmse
 from assayer.operators.regression import LinearModel, fit_linear, moments, rfe, solve
@@ -144,9 +144,9 @@ class ClusterRegression:
 
 
 def fit_cluster_regression(train: DataFrame, features: list[str], k: int, target: str = "estimated",
-                           keep: int = 12, seed: int = 42) -> ClusterRegression:
+                           keep: int = 12, seed: int = 42, clustering: KMeansFit | None = None) -> ClusterRegression:
     """Cluster the training rows, add indicators, select ``keep`` features by RFE, fit."""
-    clustering = kmeans(train, features, k, seed)
+    clustering = clustering or kmeans(train, features, k, seed)
     labelled = cluster_indicators(clustering.assign(train, "_cluster"), "_cluster", k)
     candidates = [c for c in labelled.columns if c not in NOT_CANDIDATES and c != target]
     m = moments(labelled, candidates, target)
@@ -195,8 +195,9 @@ def compare_cluster_models(spark: SparkSession, base: str) -> DataFrame:
     train = rows.filter(F.col("split") == "train")
     results = []
     fitted = {}
+    clusterings = kmeans_many(train, CLUSTERINGS)
     for name, (features, k) in CLUSTERINGS.items():
-        fitted[name] = fit_cluster_regression(train, features, k)
+        fitted[name] = fit_cluster_regression(train, features, k, clustering=clusterings[name])
         scores = {r["split"]: r["rmse"] for r in _score(fitted[name], rows.filter(F.col("split") != "test")).collect()}
         results.append([name, k, ",".join(features), name in ("estimated", "logerror"),
                         scores.get("train"), scores.get("validate")])

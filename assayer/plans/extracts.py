@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from assayer.operators.relational import decode_codes, one_per_key
 from assayer.plans.common import dedup_joined_sales, latest_first, single_family
-from assayer.runtime import tag_for, work_root
+from assayer.runtime import new_run_name, tag_for, work_root
 from assayer.sources.files import read_csv, saved_or_built, write_csv
 from assayer.sources.schemas import LOOKUPS, PROPERTIES_SCHEMA
 from assayer.sources.tables import nan_to_null, read_lookup, read_predictions, read_properties, read_table
@@ -53,14 +53,21 @@ def csv_extract_round_trip(spark: SparkSession, base: str, root: str | None = No
     return read_csv(spark, path, EXTRACT_SCHEMA)
 
 
-def load_properties(spark: SparkSession, base: str, table: str = "properties_2017_loaded") -> DataFrame:
-    """Load the parcel files into a managed table under the declared schema, NaN as NULL.
+def load_properties(spark: SparkSession, base: str, table: str = "properties_2017_loaded",
+                    root: str | None = None) -> DataFrame:
+    """Load the parcel files into a catalog table under the declared schema, NaN as NULL.
 
-    A file whose columns or types differ from the declaration stops the load. Rerunning
-    replaces the table.
+    A file whose columns or types differ from the declaration stops the load. Each load
+    writes a fresh committed folder under ``root`` and then points the table at it, so a
+    rerun replaces the table's contents (never appends) and a stopped load leaves the
+    previous table intact.
     """
+    root = root or f"{work_root(spark)}/tables/{table}"
     df = read_table(spark, f"{base}/properties_2017.parquet", PROPERTIES_SCHEMA, validate=True)
-    nan_to_null(df).write.mode("overwrite").saveAsTable(table)
+    path = f"{root}/{new_run_name()}"
+    nan_to_null(df).write.mode("errorifexists").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+    spark.catalog.createTable(table, path=path, source="parquet", schema=PROPERTIES_SCHEMA)
     return spark.table(table)
 
 

@@ -32,6 +32,11 @@ def properties(spark: SparkSession, base: str) -> DataFrame:
     return read_properties(spark, base)
 
 
+def single_family_properties(spark: SparkSession, base: str, *, validate: bool = False) -> DataFrame:
+    """Single-family records, the land-use filter pushed into the Parquet scan."""
+    return read_properties(spark, base, validate=validate, land_use=SINGLE_FAMILY)
+
+
 def latest_first(date: str = "transactiondate", sale_id: str = "id") -> list[Column]:
     """Order: valid dates newest first, undated last, ties to the larger sale id."""
     return [date_sort_key(date).desc_nulls_last(), F.col(sale_id).desc()]

@@ -41,7 +41,7 @@ def extract_single_family_sales(spark: SparkSession, base: str, root: str | None
 
     def build() -> DataFrame:
         return build_single_family_sales(read_predictions(spark, base, validate=True),
-                                         read_properties(spark, base, validate=True))
+                                         read_properties(spark, base, validate=True, land_use=261.0))
 
     return saved_or_built(spark, root, build, EXTRACT_SCHEMA)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.codes import code_as_text, county_name
 from assayer.functions.features import age_from_year, ratio
-from assayer.functions.missing import is_present, present_value
+from assayer.functions.missing import present_value
 from assayer.operators import missing as miss
 from assayer.operators import outliers as out
 from assayer.operators import profile as prof
@@ -17,7 +17,7 @@ from assayer.operators.quantiles import exact_quantiles
 from assayer.operators.relational import decode_codes
 from assayer.operators.scale import fit_minmax
 from assayer.operators.split import assign_split
-from assayer.plans.common import properties, single_family
+from assayer.plans.common import properties, single_family_properties
 from assayer.sources.schemas import LOOKUPS
 from assayer.sources.tables import read_lookup
 
@@ -94,7 +94,7 @@ def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 def mappable_single_family_parcels(spark: SparkSession, base: str) -> DataFrame:
     """Single-family records with both coordinates, ready for maps and location clusters."""
-    df = single_family(properties(spark, base))
+    df = single_family_properties(spark, base)
     return df.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "id", "parcelid", "fips", "latitude", "longitude")
 
@@ -126,17 +126,17 @@ def repeated_parcel_records(spark: SparkSession, base: str) -> DataFrame:
 
 def sparse_column_report(spark: SparkSession, base: str) -> DataFrame:
     """Missing fraction per column on single-family records against the 0.3 limit."""
-    return miss.sparse_column_report(single_family(properties(spark, base)), 0.3)
+    return miss.sparse_column_report(single_family_properties(spark, base), 0.3)
 
 
 def column_fill_report(spark: SparkSession, base: str) -> DataFrame:
     """Which columns meet the 70% fill requirement on single-family records."""
-    return miss.column_fill_report(single_family(properties(spark, base)), 0.7)
+    return miss.column_fill_report(single_family_properties(spark, base), 0.7)
 
 
 def rows_meeting_fill(spark: SparkSession, base: str) -> DataFrame:
     """Single-family records with at least 60% of the well-filled columns present."""
-    df = single_family(properties(spark, base))
+    df = single_family_properties(spark, base)
     kept = miss.well_filled_columns(df, 0.7)
     present = prof.present_per_row(df, kept)
     t = miss.half_even_round(0.6 * len(kept))
@@ -145,7 +145,7 @@ def rows_meeting_fill(spark: SparkSession, base: str) -> DataFrame:
 
 def impute_parcel_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Median fills for size, lot, year and structure value; mode fills for city and zip."""
-    df = single_family(properties(spark, base))
+    df = single_family_properties(spark, base)
     medians = ["calculatedfinishedsquarefeet", "lotsizesquarefeet", "yearbuilt", "structuretaxvaluedollarcnt"]
     modes = ["regionidcity", "regionidzip"]
     return miss.impute(df, medians, modes).select("id", *medians, *modes)
@@ -164,7 +164,7 @@ def mask_outliers_iqr(spark: SparkSession, base: str) -> DataFrame:
 
 def fence_outliers_strict(spark: SparkSession, base: str) -> DataFrame:
     """Complete single-family records inside every 3-IQR fence, fences fitted once."""
-    df = single_family(properties(spark, base))
+    df = single_family_properties(spark, base)
     complete = miss.drop_incomplete(df, CORE_COLUMNS)
     return out.drop_outside_fences(complete, CORE_COLUMNS, 3.0).select("id", "parcelid")
 
@@ -172,7 +172,7 @@ def fence_outliers_strict(spark: SparkSession, base: str) -> DataFrame:
 def trim_upper_iterated(spark: SparkSession, base: str) -> DataFrame:
     """Two passes of upper-tail masking at 5 IQR, then complete single-family records."""
     cols = SIZE_VALUE_COLUMNS + ["taxamount"]
-    df = single_family(properties(spark, base)).select("id", *cols)
+    df = single_family_properties(spark, base).select("id", *cols)
     masked = out.mask_upper_tail(df, cols, 5.0, passes=2)
     return miss.drop_incomplete(masked, cols)
 
@@ -200,7 +200,7 @@ def split_three_way(spark: SparkSession, base: str, seed: int = 123) -> DataFram
 
 def minmax_scale_by_train(spark: SparkSession, base: str, seed: int = 123) -> DataFrame:
     """Size and value columns of single-family records scaled by ranges of the train split."""
-    df = assign_split(single_family(properties(spark, base)).select("id", "parcelid", *SIZE_VALUE_COLUMNS),
+    df = assign_split(single_family_properties(spark, base).select("id", "parcelid", *SIZE_VALUE_COLUMNS),
                       "parcelid", seed)
     model = fit_minmax(df.filter(F.col("split") == "train"), SIZE_VALUE_COLUMNS)
     return model.transform(df).select("id", "parcelid", "split", *SIZE_VALUE_COLUMNS)
@@ -208,7 +208,7 @@ def minmax_scale_by_train(spark: SparkSession, base: str, seed: int = 123) -> Da
 
 def location_grid(spark: SparkSession, base: str, size: int = 20) -> DataFrame:
     """Records and mean lot size per cell of a size x size location grid, by county."""
-    df = single_family(properties(spark, base))
+    df = single_family_properties(spark, base)
     cells = grid_cells(df, "latitude", "longitude", "fips", size, value="lotsizesquarefeet")
     return cells.select("fips", F.col("x_bin").alias("lat_bin"), F.col("y_bin").alias("lon_bin"),
                         F.col("count").alias("parcels"), F.col("mean_value").alias("mean_lotsize"))

@@ -52,9 +52,20 @@ def read_table(spark: SparkSession, path: str, schema: StructType, *, validate:
     return nan_to_null(df) if clean_nan else df
 
 
-def read_properties(spark: SparkSession, base: str, *, validate: bool = False) -> DataFrame:
-    """The parcel roll ``properties_2017`` under ``base``, NaN read as null."""
-    return read_table(spark, f"{base}/properties_2017.parquet", PROPERTIES_SCHEMA, validate=validate)
+def read_properties(spark: SparkSession, base: str, *, validate: bool = False,
+                    land_use: float | None = None) -> DataFrame:
+    """The parcel roll ``properties_2017`` under ``base``, NaN read as null.
+
+    ``land_use`` keeps only records of that land-use code; the filter is applied to the
+    stored column, before NaN handling, so it reaches the Parquet scan as a pushed filter.
+    """
+    path = f"{base}/properties_2017.parquet"
+    if validate:
+        validate_schema(spark, path, PROPERTIES_SCHEMA)
+    df = spark.read.schema(PROPERTIES_SCHEMA).parquet(path)
+    if land_use is not None:
+        df = df.filter(F.col("propertylandusetypeid") == F.lit(float(land_use)))
+    return nan_to_null(df)
 
 
 def read_predictions(spark: SparkSession, base: str, *, validate: bool = False) -> DataFrame:

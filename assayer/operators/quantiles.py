@@ -76,6 +76,7 @@ def exact_quantiles(
     max_collect: int = 100_000,
     max_passes: int = 24,
     return_counts: bool = False,
+    sort_above: int = 48,
 ):
     """Exact interpolated quantiles of several columns.
 
@@ -83,6 +84,9 @@ def exact_quantiles(
     are skipped). ``probs`` is one list for every column or a dict name -> list. Returns
     ``{name: {p: value}}``; the value is None when the column has no present value. With
     ``return_counts`` the present-value count of each column is returned as well.
+
+    A column needing more than ``sort_above`` order statistics (a dense probability grid) is
+    instead sorted once across the cluster and the wanted ranks read off their positions.
     """
     exprs = _columns(df, columns)
     if not exprs:
@@ -124,6 +128,12 @@ def exact_quantiles(
                 expected = (qh - ql + 2.0 / accuracy) * n + 2
                 orders[(k, r)] = _Order(k, r, lo, hi, "count", expected <= max_collect)
 
+    for k in keys:
+        ranks = [r for (kk, r) in orders if kk == k]
+        if len(ranks) > sort_above:
+            for r, v in order_statistics_by_sort(df, exprs[k], ranks).items():
+                orders[(k, r)].value, orders[(k, r)].done = v, True
+
     # Later passes: exact counts, small interiors, finer brackets where needed.
     for _ in range(max_passes):
         open_orders = [o for o in orders.values() if not o.done]
@@ -211,6 +221,21 @@ def exact_quantiles(
     return (out, counts) if return_counts else out
 
 
+def order_statistics_by_sort(df: DataFrame, value: Column, ranks: list[int]) -> dict[int, float]:
+    """Values at 0-based ``ranks`` of the present values, from one distributed sort.
+
+    The values are range-partitioned and sorted, numbered by per-partition offsets (no
+    single-task window), and only the wanted positions are collected.
+    """
+    from assayer.operators.relational import with_position
+
+    vals = df.select(value.alias("v")).filter(F.col("v").isNotNull())
+    numbered = with_position(vals, [F.col("v").asc()], name="_pos")
+    wanted = sorted({r + 1 for r in ranks})
+    got = {row["_pos"] - 1: row["v"] for row in numbered.filter(F.col("_pos").isin(wanted)).collect()}
+    return {r: got[r] for r in ranks}
+
+
 def present_counts(df: DataFrame, columns) -> dict[str, int]:
     exprs = _columns(df, columns)
     row = df.agg(*[F.count(e).alias(f"n{i}") for i, e in enumerate(exprs.values())]).collect()[0]

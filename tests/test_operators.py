@@ -231,3 +231,14 @@ def test_nulls_by_row_counts_nan_as_missing(spark):
     df = spark.createDataFrame([(1.0, None), (float("nan"), None), (2.0, 3.0)], "a double, b double")
     got = {r.num_cols_missing: r.num_rows for r in nulls_by_row(df).collect()}
     assert got == {1: 1, 2: 1, 0: 1}
+
+
+def test_sorted_order_statistics_match_brute_force(spark):
+    rng = np.random.default_rng(9)
+    vals = list(np.round(rng.normal(50, 20, 3000), 0)) + [None] * 10
+    df = frame(spark, vals).repartition(5)
+    present = [v for v in vals if v is not None]
+    probs = [i / 100 for i in range(101)]
+    got = exact_quantiles(df, ["x"], probs, sort_above=0)["x"]
+    for p in probs:
+        assert got[p] == pytest.approx(brute_quantile(present, p), rel=1e-12)

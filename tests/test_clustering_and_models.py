@@ -84,3 +84,26 @@ def test_log_error_of_model_counts_every_row(spark, sf001):
     r = modelling.log_error_of_model(spark, sf001).collect()[0]
     strict_rows = prepare_strict(spark, sf001).count()
     assert r.rows == strict_rows and 0 <= r.undefined_rows <= r.rows
+
+
+def test_imputed_rows_are_complete_and_one_per_parcel(spark, sf001):
+    from assayer.plans.imputed import IMPUTED_OUTPUT, prepare_imputed
+
+    df = prepare_imputed(spark, sf001)
+    assert df.columns == IMPUTED_OUTPUT
+    assert df.count() == df.select("parcelid").distinct().count() > 0
+    nulls = df.select([F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]).collect()[0]
+    assert all(v == 0 for v in nulls)
+
+
+def test_explore_segments_reports_consistent_fits(spark, sf001):
+    from assayer.plans.imputed import explore_segments
+
+    rows = explore_segments(spark, sf001).collect()
+    by_fit = {}
+    for r in rows:
+        by_fit.setdefault((r.feature_set, r.k), []).append(r)
+    assert len(by_fit) == 33
+    totals = {fs: {sum(x.size for x in v) for (f, k), v in by_fit.items() if f == fs} for fs, _ in by_fit}
+    assert all(len(t) == 1 for t in totals.values())
+    assert all(len(v) == k and all(x.size > 0 for x in v) for (f, k), v in by_fit.items())

@@ -47,3 +47,9 @@ def county_indicator(fips: Column | str, code: int) -> Column:
     """1 where the FIPS code equals ``code``, else 0 (missing gives 0)."""
     fips = F.col(fips) if isinstance(fips, str) else fips
     return F.coalesce((fips == F.lit(float(code))).cast("int"), F.lit(0))
+
+
+def label(prefix: str, c: Column | str) -> Column:
+    """A readable label such as 'cluster 3' from a prefix and an id."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.concat(F.lit(prefix), c.cast("string"))

@@ -96,3 +96,23 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         .withColumn(name, F.col("_offset") + (F.col("_seq") - F.col("_first")) + 1)
         .drop("_part", "_seq", "_offset", "_first")
     )
+
+
+def cast_columns(df: DataFrame, columns: list[str], to: str = "double", *, lenient: bool = False) -> DataFrame:
+    """Cast columns to ``to``; with ``lenient`` a value that does not convert becomes NULL
+    instead of failing the job."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise KeyError(f"unknown columns {missing}")
+    cast = (lambda c: F.col(c).try_cast(to)) if lenient else (lambda c: F.col(c).cast(to))
+    return df.withColumns({c: cast(c) for c in columns})
+
+
+def select_by_type(df: DataFrame, kind: str = "numeric", exclude: list[str] = ()) -> DataFrame:
+    """Keep the float, numeric or non-numeric columns, less ``exclude``."""
+    from pyspark.sql.types import DoubleType, FloatType, NumericType
+
+    test = {"float": lambda t: isinstance(t, (DoubleType, FloatType)),
+            "numeric": lambda t: isinstance(t, NumericType),
+            "non-numeric": lambda t: not isinstance(t, NumericType)}[kind]
+    return df.select(*[f.name for f in df.schema.fields if test(f.dataType) and f.name not in exclude])

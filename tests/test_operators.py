@@ -242,3 +242,14 @@ def test_sorted_order_statistics_match_brute_force(spark):
     got = exact_quantiles(df, ["x"], probs, sort_above=0)["x"]
     for p in probs:
         assert got[p] == pytest.approx(brute_quantile(present, p), rel=1e-12)
+
+
+def test_casts_labels_and_type_selection(spark):
+    from assayer.functions.codes import label
+    from assayer.operators.relational import cast_columns, select_by_type
+
+    df = spark.createDataFrame([("1.5", 3, "a"), ("x", 4, "b")], "s string, n int, t string")
+    assert [r.s for r in cast_columns(df, ["s"], lenient=True).collect()] == [1.5, None]
+    assert select_by_type(df, "numeric").columns == ["n"]
+    assert select_by_type(df, "non-numeric", exclude=["t"]).columns == ["s"]
+    assert [r[0] for r in df.select(label("cluster ", "n")).collect()] == ["cluster 3", "cluster 4"]

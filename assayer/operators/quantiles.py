@@ -73,7 +73,7 @@ def exact_quantiles(
     *,
     accuracy: int = 10_000,
     refine_accuracy: int = 100_000,
-    max_collect: int = 100_000,
+    max_collect: int = 20_000,
     max_passes: int = 24,
     return_counts: bool = False,
     sort_above: int = 48,

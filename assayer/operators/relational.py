@@ -80,19 +80,27 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
 
     The frame is range-partitioned and sorted, its lineage is cut so the ordering is fixed,
     then each partition's row count gives its starting offset (one small aggregate of one
-    row per partition) and rows are numbered inside their partition.
+    row per partition, summed up on the driver) and rows are numbered inside their
+    partition.
     """
     from assayer.runtime import materialize
 
+    spark = df.sparkSession
     ordered = materialize(
         df.orderBy(*order).withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
     )
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    sizes = sorted(
+        (r["_part"], r["_n"], r["_first"])
+        for r in ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")).collect()
+    )
+    offsets, running = [], 0
+    for part, n, first in sizes:
+        offsets.append((part, running, first))
+        running += n
+    table = spark.createDataFrame(offsets, "_part int, _offset bigint, _first bigint")
     return (
-        ordered.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
+        ordered.join(F.broadcast(table), "_part")
         .withColumn(name, F.col("_offset") + (F.col("_seq") - F.col("_first")) + 1)
         .drop("_part", "_seq", "_offset", "_first")
     )

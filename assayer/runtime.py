@@ -18,12 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Layout version of everything written under the work folder; a change of an extract's or
+# a stream table's format moves it to a new folder instead of reading old files.
+LAYOUT_VERSION = "v1"
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder under which jobs keep saved extracts, stream checkpoints and tables."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
-    return base.rstrip("/") + "/assayer"
+    return f"{base.rstrip('/')}/assayer/{LAYOUT_VERSION}"
 
 
 def tag_for(*parts: str) -> str:

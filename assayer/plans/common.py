@@ -56,10 +56,11 @@ def parcel_county(props: DataFrame) -> DataFrame:
     return props.groupBy("parcelid").agg(F.max_by("fips", "id").alias("fips"))
 
 
-def dedup_joined_sales(df: DataFrame, sale_id: str = "sale_id", record_id: str = "property_id") -> DataFrame:
-    """Drop repeated sale rows after a join on parcelid.
+def join_sales_to_records(sales: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:
+    """Distinct sales joined to parcel records on parcelid.
 
-    Copies of a sale share their parcelid, so grouping on (parcelid, sale, record) is already
-    satisfied by the join's partitioning on parcelid: no extra shuffle of the sales.
+    Redelivered copies are dropped before the join (a shuffle on the sale id, whose copies
+    combine map-side), so the join's output carries no partitioning requirement and adaptive
+    execution can split a parcel holding a large share of the sales across several tasks.
     """
-    return df.dropDuplicates(["parcelid", sale_id, record_id])
+    return drop_redelivered(sales, "id").withColumnRenamed("id", "sale_id").join(records, "parcelid", how)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from assayer.operators.relational import decode_codes, one_per_key
-from assayer.plans.common import dedup_joined_sales, latest_first, single_family
+from assayer.plans.common import join_sales_to_records, latest_first, single_family
 from assayer.runtime import new_run_name, tag_for, work_root
 from assayer.sources.files import read_csv, saved_or_built, write_csv
 from assayer.sources.schemas import LOOKUPS, PROPERTIES_SCHEMA
@@ -27,8 +27,7 @@ EXTRACT_SCHEMA = StructType(
 def build_single_family_sales(sales: DataFrame, props: DataFrame) -> DataFrame:
     """Every distinct sale of a single-family parcel paired with each of its records."""
     recs = single_family(props).withColumnRenamed("id", "property_id")
-    joined = sales.withColumnRenamed("id", "sale_id").join(recs, "parcelid")
-    return dedup_joined_sales(joined).select(*EXTRACT_SCHEMA.fieldNames())
+    return join_sales_to_records(sales, recs).select(*EXTRACT_SCHEMA.fieldNames())
 
 
 def extract_single_family_sales(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

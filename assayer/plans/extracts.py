@@ -76,16 +76,19 @@ ENRICHED_DESCRIPTIONS = [desc for _, desc in LOOKUPS.values()]
 def build_enriched_sales(sales: DataFrame, props: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Latest sale of each located parcel with its record and the seven codes decoded.
 
-    Sales are left-joined to records, and rows without both coordinates dropped (which turns
-    the join into an inner one). The pick of one row per parcel shares the join's
-    partitioning on parcelid; redelivered copies tie and either copy is the same row. The
-    lookups are broadcast after a size check.
+    Defined as: sales left-joined to records, rows without both coordinates dropped, then per
+    parcel the row with the latest valid date (ties to the larger sale id, then the larger
+    record id). Because the sale order does not depend on the record and every sale of a
+    parcel pairs with the same records, this equals the latest sale of each parcel joined to
+    the parcel's located record with the largest id. Both sides are reduced to one row per
+    parcel before the join (a partial top-1 per task), so a parcel with very many sales or
+    records never concentrates in one task. The lookups are broadcast after a size check.
     """
-    recs = props.withColumnRenamed("id", "property_id")
-    joined = sales.withColumnRenamed("id", "sale_id").join(recs, "parcelid", "left").filter(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    latest = one_per_key(joined, "parcelid", latest_first(sale_id="sale_id") + [F.col("property_id").desc()])
-    decoded = decode_codes(latest, {t: (lk, LOOKUPS[t][0], LOOKUPS[t][1]) for t, lk in lookups.items()})
+    latest = one_per_key(sales, "parcelid", latest_first()).withColumnRenamed("id", "sale_id")
+    located = props.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    record = one_per_key(located, "parcelid", [F.col("id").desc()]).withColumnRenamed("id", "property_id")
+    joined = latest.join(record, "parcelid")
+    decoded = decode_codes(joined, {t: (lk, LOOKUPS[t][0], LOOKUPS[t][1]) for t, lk in lookups.items()})
     return decoded.select("parcelid", "transactiondate", "logerror", *RECORD_COLUMNS, *ENRICHED_DESCRIPTIONS)
 
 

@@ -115,10 +115,10 @@ def outlier_counts(df: DataFrame, columns: list[str], *, k: float = 5.0, z: floa
                    p: float = 0.9995) -> DataFrame:
     """Per column: values beyond the k-IQR fences, beyond z population deviations of the
     mean, and strictly above the p quantile; all 0 for a column with no present value."""
-    q = exact_quantiles(df, columns, [0.25, 0.75, p])
     vals = {c: present_value(F.col(c)) for c in columns}
-    stats = df.agg(*[F.avg(vals[c]).alias(f"m{i}") for i, c in enumerate(columns)],
-                   *[F.stddev_pop(vals[c]).alias(f"s{i}") for i, c in enumerate(columns)]).collect()[0]
+    stats = {**{f"m{i}": F.avg(vals[c]) for i, c in enumerate(columns)},
+             **{f"s{i}": F.stddev_pop(vals[c]) for i, c in enumerate(columns)}}
+    q = exact_quantiles(df, columns, [0.25, 0.75, p], extra=stats)
     aggs = []
     for i, c in enumerate(columns):
         v = vals[c]

@@ -77,6 +77,7 @@ def exact_quantiles(
     max_passes: int = 24,
     return_counts: bool = False,
     sort_above: int = 48,
+    extra: dict | None = None,
 ):
     """Exact interpolated quantiles of several columns.
 
@@ -85,6 +86,9 @@ def exact_quantiles(
     ``{name: {p: value}}``; the value is None when the column has no present value. With
     ``return_counts`` the present-value count of each column is returned as well.
 
+    ``extra`` maps names to further aggregate columns computed in the first pass (means,
+    deviations, extremes); their values are written back into the same dict, saving a pass.
+
     A column needing more than ``sort_above`` order statistics (a dense probability grid) is
     instead sorted once across the cluster and the wanted ranks read off their positions.
     """
@@ -107,7 +111,11 @@ def exact_quantiles(
         qgrid[k] = qs
         aggs.append(F.count(exprs[k]).alias(f"n{i}"))
         aggs.append(F.percentile_approx(exprs[k], qs, accuracy).alias(f"a{i}"))
+    extra_names = list(extra or {})
+    aggs += [extra[n].alias(f"e{j}") for j, n in enumerate(extra_names)]
     row = df.agg(*aggs).collect()[0]
+    for j, n in enumerate(extra_names):
+        extra[n] = row[f"e{j}"]
 
     counts: dict[str, int] = {}
     orders: dict[tuple[str, int], _Order] = {}

@@ -113,15 +113,17 @@ def decode_property_types(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeated_parcel_records(spark: SparkSession, base: str) -> DataFrame:
-    """Parcels held by more than one record: count, ids and assessment years."""
+    """Parcels held by more than one record: count, ids and assessment years.
+
+    A counting aggregate (combined map-side) finds the repeated parcels first; only their
+    records - a small share of the roll - are then gathered into lists.
+    """
     df = properties(spark, base)
-    return (
-        df.groupBy("parcelid")
-        .agg(F.count(F.lit(1)).alias("records"),
-             F.sort_array(F.collect_list("id")).alias("ids"),
-             F.sort_array(F.collect_set("assessmentyear")).alias("assessment_years"))
-        .filter(F.col("records") >= 2)
-    )
+    repeated = df.groupBy("parcelid").agg(F.count(F.lit(1)).alias("records")).filter(F.col("records") >= 2)
+    rows = df.select("parcelid", "id", "assessmentyear").join(repeated.select("parcelid"), "parcelid", "left_semi")
+    lists = rows.groupBy("parcelid").agg(F.sort_array(F.collect_list("id")).alias("ids"),
+                                         F.sort_array(F.collect_set("assessmentyear")).alias("assessment_years"))
+    return repeated.join(lists, "parcelid").select("parcelid", "records", "ids", "assessment_years")
 
 
 def sparse_column_report(spark: SparkSession, base: str) -> DataFrame:

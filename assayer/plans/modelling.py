@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.features import log_error_from_estimate
-from assayer.operators.cluster import KMeansFit, kmeans, kmeans_many, kmeans_sweep
+from assayer.operators.cluster import KMeansFit, assign_expr, kmeans, kmeans_many, kmeans_sweep
 from assayer.operators.encode import cluster_indicators
 from assayer.operators.evaluate import rmse
 from assayer.operators.regression import LinearModel, fit_linear, moments, rfe, solve
@@ -142,6 +142,19 @@ class ClusterRegression:
         labelled = cluster_indicators(self.clustering.assign(df, "_cluster"), "_cluster", self.clustering.k)
         return self.model.transform(labelled)
 
+    def prediction(self) -> F.Column:
+        """The prediction as one expression over the input columns (cluster memberships
+        computed inline), so several models can be scored in one pass."""
+        cluster = assign_expr(self.clustering.features, self.clustering.centers)
+        expr = F.lit(float(self.model.intercept))
+        for f, c in zip(self.model.features, self.model.coefficients):
+            if f.startswith("cluster_") and f[len("cluster_"):].isdigit():
+                term = (cluster == F.lit(int(f[len("cluster_"):]))).cast("double")
+            else:
+                term = F.col(f).cast("double")
+            expr = expr + F.lit(float(c)) * term
+        return expr
+
 
 def fit_cluster_regression(train: DataFrame, features: list[str], k: int, target: str = "estimated",
                            keep: int = 12, seed: int = 42, clustering: KMeansFit | None = None) -> ClusterRegression:
@@ -193,19 +206,18 @@ def compare_cluster_models(spark: SparkSession, base: str) -> DataFrame:
     test. ``uses_target`` flags clusterings that see the target or its inputs."""
     rows = _split_rows(spark, base)
     train = rows.filter(F.col("split") == "train")
-    results = []
-    fitted = {}
     clusterings = kmeans_many(train, CLUSTERINGS)
-    for name, (features, k) in CLUSTERINGS.items():
-        fitted[name] = fit_cluster_regression(train, features, k, clustering=clusterings[name])
-        scores = {r["split"]: r["rmse"] for r in _score(fitted[name], rows.filter(F.col("split") != "test")).collect()}
-        results.append([name, k, ",".join(features), name in ("estimated", "logerror"),
-                        scores.get("train"), scores.get("validate")])
+    fitted = {name: fit_cluster_regression(train, features, k, clustering=clusterings[name])
+              for name, (features, k) in CLUSTERINGS.items()}
+    # All four models scored on every split in one grouped pass.
+    scores = rows.groupBy("split").agg(*[rmse("estimated", m.prediction()).alias(name) for name, m in fitted.items()])
+    by_split = {r["split"]: r for r in scores.collect()}
+    results = [[name, k, ",".join(features), name in ("estimated", "logerror"),
+                by_split["train"][name] if "train" in by_split else None,
+                by_split["validate"][name] if "validate" in by_split else None]
+               for name, (features, k) in CLUSTERINGS.items()]
     best = min((r for r in results if r[5] is not None), key=lambda r: r[5], default=None)
-    test = None
-    if best is not None:
-        got = _score(fitted[best[0]], rows.filter(F.col("split") == "test")).collect()
-        test = got[0]["rmse"] if got else None
+    test = by_split["test"][best[0]] if best is not None and "test" in by_split else None
     out = [tuple(r + [r is best, test if r is best else None]) for r in results]
     return spark.createDataFrame(
         out, "clustered_on string, k int, features string, uses_target boolean, train_rmse double, "

@@ -42,3 +42,17 @@ def test_earliest_pick_is_idempotent(spark, sf001):
     twice = sales_jobs.one_per_key(sales, "parcelid", sales_jobs.earliest_first()).select(
         "parcelid", F.col("id").alias("sale_id"), "transactiondate", "logerror")
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_plans_stay_in_the_jvm(spark, sf001):
+    from assayer.plans import strict
+
+    for df in (strict.prepare_strict(spark, sf001), sales_jobs.sale_estimates(spark, sf001),
+               parcel_jobs.derive_parcel_features(spark, sf001), parcel_jobs.decode_property_types(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_single_family_filter_reaches_the_scan(spark, sf001):
+    plan = parcel_jobs.mappable_single_family_parcels(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(propertylandusetypeid,261.0)" in plan

@@ -124,3 +124,42 @@ def select_by_type(df: DataFrame, kind: str = "numeric", exclude: list[str] = ()
             "numeric": lambda t: isinstance(t, NumericType),
             "non-numeric": lambda t: not isinstance(t, NumericType)}[kind]
     return df.select(*[f.name for f in df.schema.fields if test(f.dataType) and f.name not in exclude])
+
+
+def hot_keys(df: DataFrame, key: str, share: float, max_keys: int = 1000) -> list:
+    """Key values holding more than ``share`` of the rows (at most 1 / share of them exist).
+
+    One counting aggregate, combined map-side; only the hot values reach the driver.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    threshold = max(1, int(share * total))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold)
+    return [r[0] for r in counts.select(key).limit(max_keys).collect()]
+
+
+def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", *,
+                   share: float = 0.01, salts: int = 64, spread: str | None = None,
+                   hot: list | None = None) -> DataFrame:
+    """Equi-join on ``key`` that spreads the left rows of hot keys over ``salts`` tasks.
+
+    Keys holding more than ``share`` of the left rows are joined separately: each of their
+    left rows gets a salt from a hash of ``spread`` (a column unique per row, e.g. a sale id),
+    and the right rows of those keys - few per key - are repeated once per salt, so a key
+    with a third of all rows is worked on by ``salts`` tasks instead of one. Other keys join
+    normally. ``hot`` may be given (e.g. found on a cheaper frame); otherwise it is measured
+    on ``left``. The result equals ``left.join(right, key, how)`` for inner and left joins.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("split_hot_join supports inner and left joins")
+    hot = hot_keys(left, key, share) if hot is None else hot
+    if not hot:
+        return left.join(right, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    spread_col = F.col(spread) if spread else F.monotonically_increasing_id()
+    left_hot = left.filter(is_hot).withColumn("_salt", F.pmod(F.xxhash64(spread_col), F.lit(salts)))
+    right_hot = right.filter(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    hot_part = left_hot.join(right_hot, [key, "_salt"], how).drop("_salt")
+    cold_part = left.filter(~is_hot).join(right.filter(~is_hot), key, how)
+    return cold_part.unionByName(hot_part)

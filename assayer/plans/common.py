@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.dates import date_sort_key
-from assayer.operators.relational import drop_redelivered
+from assayer.operators.relational import drop_redelivered, hot_keys, split_hot_join
 from assayer.sources.tables import read_predictions, read_properties
 
 SINGLE_FAMILY = 261.0
@@ -60,7 +60,11 @@ def join_sales_to_records(sales: DataFrame, records: DataFrame, how: str = "inne
     """Distinct sales joined to parcel records on parcelid.
 
     Redelivered copies are dropped before the join (a shuffle on the sale id, whose copies
-    combine map-side), so the join's output carries no partitioning requirement and adaptive
-    execution can split a parcel holding a large share of the sales across several tasks.
+    combine map-side). A parcel holding more than 1% of the sales is joined on its own, its
+    sales spread over many tasks by a hash of the sale id (``split_hot_join``). Hot parcels
+    are found on the delivered rows (one column, counted map-side), where the rare copies do
+    not change which parcels are hot.
     """
-    return drop_redelivered(sales, "id").withColumnRenamed("id", "sale_id").join(records, "parcelid", how)
+    hot = hot_keys(sales, "parcelid", 0.01)
+    distinct = drop_redelivered(sales, "id").withColumnRenamed("id", "sale_id")
+    return split_hot_join(distinct, records, "parcelid", how, spread="sale_id", hot=hot)

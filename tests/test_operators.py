@@ -253,3 +253,16 @@ def test_casts_labels_and_type_selection(spark):
     assert select_by_type(df, "numeric").columns == ["n"]
     assert select_by_type(df, "non-numeric", exclude=["t"]).columns == ["s"]
     assert [r[0] for r in df.select(label("cluster ", "n")).collect()] == ["cluster 3", "cluster 4"]
+
+
+def test_split_hot_join_equals_a_plain_join(spark):
+    from assayer.operators.relational import split_hot_join
+
+    left = spark.createDataFrame([(i, 7 if i % 3 else i, float(i)) for i in range(600)] + [(1000, None, 1.0)],
+                                 "sale long, k long, v double")
+    right = spark.createDataFrame([(7, "a"), (7, "b"), (3, "c"), (None, "z")], "k long, r string")
+    for how in ("inner", "left"):
+        want = sorted(map(tuple, left.join(right, "k", how).select("sale", "k", "r").collect()), key=str)
+        got = sorted(map(tuple, split_hot_join(left, right, "k", how, share=0.1, salts=8, spread="sale")
+                         .select("sale", "k", "r").collect()), key=str)
+        assert got == want

@@ -107,3 +107,9 @@ def test_explore_segments_reports_consistent_fits(spark, sf001):
     totals = {fs: {sum(x.size for x in v) for (f, k), v in by_fit.items() if f == fs} for fs, _ in by_fit}
     assert all(len(t) == 1 for t in totals.values())
     assert all(len(v) == k and all(x.size > 0 for x in v) for (f, k), v in by_fit.items())
+
+
+def test_kmeans_with_fewer_distinct_points_than_clusters_stops(spark):
+    df = spark.createDataFrame([(1.0,), (1.0,), (5.0,)], "x double")
+    fit = kmeans(df, ["x"], 4)
+    assert sum(fit.sizes) == 3 and fit.iterations < 10

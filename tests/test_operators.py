@@ -266,3 +266,10 @@ def test_split_hot_join_equals_a_plain_join(spark):
         got = sorted(map(tuple, split_hot_join(left, right, "k", how, share=0.1, salts=8, spread="sale")
                          .select("sale", "k", "r").collect()), key=str)
         assert got == want
+
+
+def test_correlation_with_a_column_constant_over_the_shared_rows_is_null(spark):
+    df = spark.range(3_000_000).selectExpr("if(id % 2 = 0, id * 0.37, null) AS x", "if(id % 2 = 0, 0.1, id * 1.0) AS y", "id * 2.0 AS z")
+    r = {(r.x, r.y): r.r for r in correlation_matrix(df, ["x", "y", "z"]).collect()}
+    assert r["x", "y"] is None and r["y", "x"] is None
+    assert r["x", "z"] == pytest.approx(1.0) and r["y", "y"] == 1.0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
@@ -33,14 +35,17 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def validate_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Compare the files' own schema (footers of every file merged) with the declared one."""
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    want = [(f.name, f.dataType.simpleString()) for f in schema.fields]
-    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-    if sorted(want) != sorted(got):
-        missing = sorted(set(want) - set(got))
-        extra = sorted(set(got) - set(want))
-        raise SchemaMismatchError(f"{path}: missing or retyped {missing}; unexpected {extra}")
+    """Compare every file's own schema with the declared one; a file that lacks a column is an error too."""
+    want = {(f.name, f.dataType.simpleString()) for f in schema.fields}
+
+    def own_schema(file: str) -> set[tuple[str, str]]:
+        return {(f.name, f.dataType.simpleString()) for f in spark.read.parquet(file).schema.fields}
+
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as readers:
+        for file, got in zip(files, readers.map(own_schema, files)):
+            if got != want:
+                raise SchemaMismatchError(f"{file}: missing or retyped {sorted(want - got)}; unexpected {sorted(got - want)}")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, *, validate: bool = False,

@@ -116,3 +116,14 @@ def test_stream_tables_agree_with_batch_jobs(spark, sf001):
     assert batch.keys() == stream.keys()
     for k in batch:
         assert batch[k][0] == stream[k][0] and batch[k][1] == pytest.approx(stream[k][1], rel=1e-9)
+
+
+def test_one_file_without_a_column_stops_the_load(spark, scratch):
+    from pyspark.sql.types import StructType
+
+    spark.range(3).selectExpr("id", "1.0D AS x").write.parquet(f"{scratch}/t")
+    declared = StructType.fromDDL("id bigint, x double")
+    assert read_table(spark, f"{scratch}/t", declared, validate=True).count() == 3
+    spark.range(3).write.mode("append").parquet(f"{scratch}/t")
+    with pytest.raises(SchemaMismatchError):
+        read_table(spark, f"{scratch}/t", declared, validate=True)

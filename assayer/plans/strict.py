@@ -24,7 +24,7 @@ from assayer.functions.features import age_from_year, estimate_from_log_error, r
 from assayer.operators.chart_data import quantile_curves
 from assayer.operators.encode import county_indicators
 from assayer.operators.missing import drop_incomplete, drop_sparse_columns
-from assayer.operators.outliers import fit_fences, inside_fences
+from assayer.operators.outliers import fit_fences, inside_fences, outlier_counts
 from assayer.operators.relational import one_per_key
 from assayer.operators.scale import fit_minmax
 from assayer.operators.split import assign_split
@@ -32,6 +32,7 @@ from assayer.plans.common import earliest_first
 from assayer.plans.extracts import extract_single_family_sales
 from assayer.plans.sales_jobs import sale_estimates
 from assayer.runtime import materialize
+from assayer.sources.tables import read_properties
 
 # Columns that may stay missing at the complete-row step: ids, the date, and columns the
 # recipe drops by name afterwards.
@@ -110,6 +111,21 @@ def county_estimate_accuracy(spark: SparkSession, base: str) -> DataFrame:
     return county_accuracy(prepare_strict(spark, base))
 
 
+def outlier_report_after_cleaning(spark: SparkSession, base: str) -> DataFrame:
+    """Outliers by three rules in the cleaned sales, beside those in the raw roll."""
+    raw = read_properties(spark, base).withColumns({
+        "age": age_from_year("yearbuilt"),
+        "tax_rate": ratio("taxamount", "taxvaluedollarcnt", scale=100.0),
+    }).withColumnsRenamed({"calculatedfinishedsquarefeet": "house_size", "lotsizesquarefeet": "lotsize",
+                           "taxvaluedollarcnt": "actual_value"})
+    counts = {"raw": outlier_counts(raw, [c for c in DOUBLE_COLUMNS if c in raw.columns]),
+              "clean": outlier_counts(materialize(prepare_strict(spark, base)), DOUBLE_COLUMNS)}
+    rules = ("iqr", "zscore", "percentile")
+    named = {side: df.withColumnsRenamed({f"{rule}_outliers": f"{side}_{rule}" for rule in rules}) for side, df in counts.items()}
+    return named["clean"].join(named["raw"], "column_name", "left").select(
+        "column_name", *[f"{side}_{rule}" for side in ("raw", "clean") for rule in rules])
+
+
 def split_and_scale(strict: DataFrame, seed: int = 123) -> DataFrame:
     """Split by parcelid, then min-max scale every double column with train-only ranges."""
     split = assign_split(strict, "parcelid", seed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,7 +104,8 @@ def test_explore_segments_reports_consistent_fits(spark, sf001):
     by_fit = {}
     for r in rows:
         by_fit.setdefault((r.feature_set, r.k), []).append(r)
-    assert len(by_fit) == 33
+    swept = {(name, k) for name in ("logerror", "location") for k in range(2, 20)}
+    assert set(by_fit) == swept | {("area", 8), ("taxrate_age", 8)}
     totals = {fs: {sum(x.size for x in v) for (f, k), v in by_fit.items() if f == fs} for fs, _ in by_fit}
     assert all(len(t) == 1 for t in totals.values())
     assert all(len(v) == k and all(x.size > 0 for x in v) for (f, k), v in by_fit.items())
@@ -113,3 +115,31 @@ def test_kmeans_with_fewer_distinct_points_than_clusters_stops(spark):
     df = spark.createDataFrame([(1.0,), (1.0,), (5.0,)], "x double")
     fit = kmeans(df, ["x"], 4)
     assert sum(fit.sizes) == 3 and fit.iterations < 10
+
+
+def test_kmeans_takes_the_same_path_for_many_distinct_values(spark):
+    """More distinct values and points than any summary holds still end at a fixed point."""
+    draw = np.random.default_rng(8)
+    points = draw.normal(0, 1, (250_000, 2)) + draw.integers(0, 3, (250_000, 1)) * 8
+    df = materialize(spark.createDataFrame(pd.DataFrame(points, columns=["a", "b"])))
+    for features in (["a"], ["a", "b"]):
+        fit = kmeans(df, features, 3)
+        check_fixed_point(points[:, :len(features)], np.array(fit.centers), fit.sizes, fit.sse)
+
+
+def test_splits_of_both_recipes_add_up(spark, sf001):
+    from assayer.plans.imputed import prepare_imputed, split_sizes
+
+    rows = {(r.recipe, r.split): r.rows for r in split_sizes(spark, sf001).collect()}
+    assert len(rows) == 6
+    assert sum(n for (recipe, _), n in rows.items() if recipe == "strict") == prepare_strict(spark, sf001).count()
+    assert 0 < sum(n for (recipe, _), n in rows.items() if recipe == "imputed") <= prepare_imputed(spark, sf001).count()
+
+
+def test_every_sale_is_labelled_with_four_segments(spark, sf001):
+    from assayer.plans.imputed import label_sale_segments
+
+    rows = label_sale_segments(spark, sf001).collect()
+    assert len({r.parcelid for r in rows}) == len(rows) > 0
+    names = {f"cluster {i}" for i in range(8)}
+    assert all({r[i] for r in rows} <= names for i in range(2, 6)) and {r.logerror_segment for r in rows} == names

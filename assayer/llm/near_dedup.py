@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayer.llm import words
@@ -31,6 +31,7 @@ from assayer.llm.store import stored
 CHUNK = 6
 SLICE_BYTES = 4 << 20
 HASH_BYTES = 6
+FILTER_BITS = 1 << 27
 
 
 def chunks_for(percent: int, miss_rate: float = 1e-5) -> int:
@@ -146,6 +147,23 @@ def _compare(percent: int):
     return run
 
 
+def _marked(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` with a column ``likely``: false only where ``key`` is not in ``wanted`` (column ``id``).
+
+    The wanted ids set bits of a bitmap of fixed size (``FILTER_BITS``, 16 MB at most), which every
+    task gets, so most rows are told apart without a shuffle. A few unwanted ones are marked too.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bitmap = (wanted.groupBy(F.bitmap_bucket_number(slot).alias("of_bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("of_bits")))
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("of_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    likely = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return (rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot) == F.col("of_bucket"), "left")
+            .withColumn("likely", likely).drop("of_bucket", "of_bits"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     task_shingles: int = 2_000_000) -> DataFrame:
     """Groups of documents that are linked by similar word shingles.
@@ -171,21 +189,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     classes = (described.where("n_shingles > 0 and id is not null").groupBy(*same)
                .agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")))
     classes = stored(classes, "near-classes")
-    looked_up = classes.select("id", "n_shingles", F.explode("keys").alias("key"))
-    met = (looked_up.groupBy("key")
-           .agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"),
-                F.bit_xor(F.xxhash64("id")).alias("who"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("who_too"))
-           .where("members > 1").groupBy("members", "shingles", "who", "who_too").agg(F.min("key").alias("key")))
-    blocks = F.ceil(F.col("shingles") / task_shingles).cast("int")
-    met = met.select("key", blocks.alias("blocks"))
-    members = (looked_up.join(met, "key").select("id", "key", "blocks")
+    by_key = Window.partitionBy("key")
+    met = (classes.select("id", "n_shingles", F.explode("keys").alias("key"))
+           .select("id", "key", F.count("*").over(by_key).alias("members"), F.sum("n_shingles").over(by_key).alias("shingles"),
+                   F.bit_xor(F.xxhash64("id")).over(by_key).alias("who"), F.bit_xor(F.xxhash64("id", F.lit(1))).over(by_key).alias("who_too"))
+           .where("members > 1"))
+    first_key = F.min("key").over(Window.partitionBy("members", "shingles", "who", "who_too"))
+    members = (met.withColumn("first_key", first_key).where("key = first_key")
+               .select("id", "key", F.ceil(F.col("shingles") / task_shingles).cast("int").alias("blocks"))
                .withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("id", "key", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b")))
     members = stored(members, "near-members")
     wanted = members.select("id").distinct()
-    sets = source.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles binary")
-    sets = sets.groupBy("id").agg(F.min("shingles").alias("shingles"))
+    sets = (_marked(source, "id", wanted).where("likely").select("id", "text").mapInArrow(_sets(shingle_words), "id long, shingles binary")
+            .join(wanted, "id", "left_semi").groupBy("id").agg(F.min("shingles").alias("shingles")))
     links = (members.join(sets, "id").groupBy("key", "block_a", "block_b")
              .applyInArrow(_compare(percent), "a long, b long"))
     joined = connected_components(links)
@@ -200,7 +218,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 def one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` without those that nearly repeat a document with a smaller ``doc_id``."""
     found = near_duplicates(docs)
-    return docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = stored(found.where("not kept").select(F.col("doc_id").alias("id")).distinct(), "near-copies")
+    rows = _marked(docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("of")), "of", copies)
+    checked = (rows.where("likely").join(copies.withColumn("is_copy", F.lit(True)), F.col("of") == F.col("id"), "left")
+               .where("is_copy is null"))
+    return rows.where("not likely").select("row.*").union(checked.select("row.*"))
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -2,8 +2,8 @@
 broadcast safely.
 
 Nothing here changes session settings. Output locations come from the session: the shared
-folder named by ``spark.checkpoint.dir`` (the cluster's durable scratch space), or the SQL
-warehouse folder when no checkpoint folder is configured.
+folder named by ``spark.checkpoint.dir`` (the cluster's durable scratch space). Only a session on
+one machine may leave it unset; the SQL warehouse folder then takes its place.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder under which jobs keep saved extracts, stream checkpoints and tables."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/assayer/{LAYOUT_VERSION}"
 

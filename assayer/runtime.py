@@ -27,7 +27,7 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder under which jobs keep saved extracts, stream checkpoints and tables."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not spark.sparkContext.master.startswith("local["):
+        if not (spark.sparkContext.master + "[").startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/assayer/{LAYOUT_VERSION}"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # Layout version of everything written under the work folder; a change of an extract's or
 # a stream table's format moves it to a new folder instead of reading old files.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -38,6 +38,14 @@ def tag_for(*parts: str) -> str:
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
 
 
+def files_tag(spark: SparkSession, *paths: str) -> str:
+    """A folder tag that changes with the name, size or time of any file under ``paths``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    found = files.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).collect()[0]
+    return tag_for(*paths, *map(str, found))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a frame that several later passes read.
 
@@ -57,20 +65,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
-def broadcast_if_small(dims: dict[str, DataFrame], max_rows: int = 100_000) -> dict[str, DataFrame]:
-    """Mark dimension frames for broadcast after checking their row counts in one job.
+def broadcast_if_small(dims: dict[str, DataFrame], max_bytes: int = 16 << 20) -> dict[str, DataFrame]:
+    """Mark dimension frames for broadcast after measuring their values, as text, in one job.
 
-    A frame above ``max_rows`` is returned unmarked and joins by shuffle instead.
+    A frame above ``max_bytes`` is returned unmarked and joins by shuffle instead.
     """
     if not dims:
         return {}
     names = list(dims)
-    counts = reduce(
+    sizes = reduce(
         DataFrame.unionByName,
-        [dims[n].groupBy().count().select(F.lit(n).alias("name"), "count") for n in names],
+        [dims[n].agg(F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")).select(F.lit(n).alias("name"), "bytes")
+         for n in names],
     ).collect()
-    size = {r["name"]: r["count"] for r in counts}
-    return {n: (F.broadcast(dims[n]) if size[n] <= max_rows else dims[n]) for n in names}
+    size = {r["name"]: r["bytes"] or 0 for r in sizes}
+    return {n: (F.broadcast(dims[n]) if size[n] <= max_bytes else dims[n]) for n in names}
 
 
 # --- file system helpers (Hadoop FileSystem through the JVM gateway) -----------------------

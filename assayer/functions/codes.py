@@ -34,6 +34,20 @@ def code_as_text(c: Column | str) -> Column:
     )
 
 
+# A decimal number between white space of any kind (Unicode's, and the separators U+001C to U+001F).
+_NUMBER = (r"^[\p{IsWhite_Space}\x1c-\x1f]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+           r"[\p{IsWhite_Space}\x1c-\x1f]*$")
+
+
+def text_as_number(c: Column | str) -> Column:
+    """Text holding one decimal number as a double, NULL for any other text.
+
+    A plain cast would also take words such as 'NaN' and a type letter after the digits ('010D').
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_extract(c, _NUMBER, 1).try_cast("double")
+
+
 def county_name(fips: Column | str) -> Column:
     """County name for the three known FIPS codes, the code's text for any other value."""
     fips = F.col(fips) if isinstance(fips, str) else fips

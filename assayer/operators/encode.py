@@ -8,14 +8,6 @@ from pyspark.sql import functions as F
 from assayer.functions.codes import COUNTY_INDICATORS, county_indicator
 
 
-def fit_categories(df: DataFrame, column: str, max_categories: int = 1000) -> list:
-    """Sorted distinct present values of ``column``; more than ``max_categories`` is an error."""
-    vals = [r[0] for r in df.select(column).dropna().distinct().limit(max_categories + 1).collect()]
-    if len(vals) > max_categories:
-        raise ValueError(f"{column} has more than {max_categories} categories")
-    return sorted(vals)
-
-
 def one_hot(df: DataFrame, column: str, names: dict, *, drop_source: bool = False) -> DataFrame:
     """Add one 0/1 int column per category; ``names`` maps category value -> column name.
 

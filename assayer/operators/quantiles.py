@@ -25,10 +25,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.missing import present_value
+from assayer.runtime import materialize
 
 QuantileResult = dict[str, dict[float, float | None]]
 
@@ -74,7 +75,6 @@ def exact_quantiles(
     accuracy: int = 10_000,
     refine_accuracy: int = 100_000,
     max_collect: int = 20_000,
-    max_passes: int = 24,
     return_counts: bool = False,
     sort_above: int = 48,
     extra: dict | None = None,
@@ -143,10 +143,7 @@ def exact_quantiles(
                 orders[(k, r)].value, orders[(k, r)].done = v, True
 
     # Later passes: exact counts, small interiors, finer brackets where needed.
-    for _ in range(max_passes):
-        open_orders = [o for o in orders.values() if not o.done]
-        if not open_orders:
-            break
+    while open_orders := [o for o in orders.values() if not o.done]:
         named: dict[tuple, str] = {}
         aggs = []
 
@@ -211,8 +208,6 @@ def exact_quantiles(
                 expected = (qh - ql + 2.0 / refine_accuracy) * o.m + 2
                 o.lo, o.hi = new_lo, new_hi
                 o.phase, o.collect = "count", expected <= max_collect
-    else:
-        raise RuntimeError("quantile search did not converge")
 
     out: QuantileResult = {}
     for k in keys:
@@ -229,60 +224,49 @@ def exact_quantiles(
     return (out, counts) if return_counts else out
 
 
-def order_statistics_by_sort(df: DataFrame, value: Column, ranks: list[int]) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of the present values, from one distributed sort.
+def _placed_values(df: DataFrame, group: Column, value: Column) -> DataFrame:
+    """Distinct values with the ranks they take inside their group.
 
-    The values are range-partitioned and sorted, numbered by per-partition offsets (no
-    single-task window), and only the wanted positions are collected.
+    One row per ``grp`` and value ``v``: its rows hold the 0-based ranks ``first`` to ``after - 1``
+    of the group's ``total`` present values. A missing value takes no rank. Equal values are
+    counted before the sort, and ranks start from the counts of earlier partitions, so neither a
+    frequent value nor a large group ends up in one task.
     """
-    from assayer.operators.relational import with_position
-
-    vals = df.select(value.alias("v")).filter(F.col("v").isNotNull())
-    numbered = with_position(vals, [F.col("v").asc()], name="_pos")
-    wanted = sorted({r + 1 for r in ranks})
-    got = {row["_pos"] - 1: row["v"] for row in numbered.filter(F.col("_pos").isin(wanted)).collect()}
-    return {r: got[r] for r in ranks}
+    counted = df.select(group.alias("grp"), value.alias("v")).groupBy("grp", "v").agg(F.count("v").alias("n"))
+    ranged = materialize(counted.repartitionByRange("grp", "v").withColumn("part", F.spark_partition_id()))
+    earlier = Window.partitionBy("g").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy(F.col("grp").alias("g"), F.col("part").alias("p")).agg(F.sum("n").alias("rows")).select(
+        "g", "p", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"),
+        F.sum("rows").over(Window.partitionBy("g")).alias("total"))
+    inside = Window.partitionBy("grp", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumn("upto", F.sum("n").over(inside))
+            .join(parts, F.col("grp").eqNullSafe(F.col("g")) & (F.col("part") == F.col("p")))
+            .select("grp", "v", "total", (F.col("offset") + F.col("upto") - F.col("n")).alias("first"),
+                    (F.col("offset") + F.col("upto")).alias("after")))
 
 
-def present_counts(df: DataFrame, columns) -> dict[str, int]:
-    exprs = _columns(df, columns)
-    row = df.agg(*[F.count(e).alias(f"n{i}") for i, e in enumerate(exprs.values())]).collect()[0]
-    return {k: int(row[f"n{i}"]) for i, k in enumerate(exprs)}
+def order_statistics_by_sort(df: DataFrame, value: Column, ranks: list[int]) -> dict[int, float]:
+    """Values at 0-based ``ranks`` of the present values, from one distributed sort."""
+    placed = _placed_values(df, F.lit(0), value)
+    wanted = F.array(*[F.lit(r).cast("bigint") for r in sorted(set(ranks))])
+    hits = F.filter(wanted, lambda r: (r >= F.col("first")) & (r < F.col("after")))
+    got = {row["r"]: row["v"] for row in placed.select("v", F.explode(hits).alias("r")).collect()}
+    return {r: got[r] for r in ranks}
 
 
-def grouped_exact_quantiles(
-    df: DataFrame,
-    group: str,
-    value: Column | str,
-    probs,
-    *,
-    max_groups: int = 256,
-) -> DataFrame:
+def grouped_exact_quantiles(df: DataFrame, group: str, value: Column | str, probs) -> DataFrame:
     """Exact quantiles of ``value`` per value of ``group`` (NULL is its own group).
 
     Returns one row per group with the count of present values and one column ``q<i>`` per
-    probability. Few groups (the usual case: counties, land uses) use the bracketed search
-    with one conditional column per group, so a group holding most of the rows is still
-    split across all tasks. Beyond ``max_groups`` groups each group is small on average and
-    the one-buffer ``percentile`` per group is used.
+    probability (NULL without present values), for any number of groups of any size.
     """
-    spark = df.sparkSession
-    v = present_value(F.col(value) if isinstance(value, str) else value)
-    probs = [float(p) for p in probs]
-    gtype = df.schema[group].dataType
-    groups = df.select(group).distinct().limit(max_groups + 1).collect()
-    if len(groups) > max_groups:
-        return df.groupBy(group).agg(
-            F.count(v).alias("count"),
-            *[F.percentile(v, p).alias(f"q{i}") for i, p in enumerate(probs)],
-        )
-    gvals = [r[0] for r in groups]
-    cols = {f"g{i}": F.when(F.col(group).eqNullSafe(F.lit(g)), v) for i, g in enumerate(gvals)}
-    quant, counts = exact_quantiles(df, cols, probs, return_counts=True)
-    rows = [
-        tuple([g, counts[f"g{i}"]] + [quant[f"g{i}"][p] for p in probs])
-        for i, g in enumerate(gvals)
-    ]
-    schema = f"`{group}` {gtype.simpleString()}, count bigint, " + ", ".join(
-        f"q{i} double" for i in range(len(probs)))
-    return spark.createDataFrame(rows, schema)
+    placed = _placed_values(df, F.col(group), present_value(F.col(value) if isinstance(value, str) else value))
+    aggs, quantiles = [F.max("total").alias("count")], []
+    for i, p in enumerate(probs):
+        at = F.lit(float(p)) * (F.col("total") - 1)
+        for name, rank in (("lo", F.floor(at)), ("hi", F.ceil(at))):
+            aggs.append(F.max(F.when((F.col("first") <= rank) & (rank < F.col("after")), F.col("v"))).alias(f"{name}{i}"))
+        at = F.lit(float(p)) * (F.col("count") - 1)
+        lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
+        quantiles.append((lo + (at - F.floor(at)) * (hi - lo)).alias(f"q{i}"))
+    return placed.groupBy(F.col("grp").alias(group)).agg(*aggs).select(group, "count", *quantiles)

@@ -28,51 +28,31 @@ def one_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> Dat
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def rename_for_join(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename clashing columns before a join, failing on an unknown name."""
-    missing = [c for c in mapping if c not in df.columns]
-    if missing:
-        raise KeyError(f"unknown columns {missing}")
-    return df.withColumnsRenamed(mapping)
-
-
-def drop_columns(df: DataFrame, columns: list[str], *, strict: bool = True) -> DataFrame:
-    """Drop named columns; an unknown name is an error unless ``strict`` is False."""
-    if strict:
-        missing = [c for c in columns if c not in df.columns]
-        if missing:
-            raise KeyError(f"cannot drop unknown columns {missing}")
-    return df.drop(*columns)
-
-
 def decode_codes(
     df: DataFrame,
     lookups: dict[str, tuple[DataFrame, str, str]],
-    *,
-    max_broadcast_rows: int = 100_000,
 ) -> DataFrame:
     """Attach descriptions of coded columns from small lookup tables.
 
     ``lookups`` maps a name to ``(lookup frame, code column, description column)``; the code
     column has the same name in ``df`` and in the lookup and matches by numeric value. Each
     lookup is left-joined, so an unknown or missing code gives a NULL description and the
-    row count never changes (lookup codes are unique). Lookups are broadcast after a row
-    count check; a large one joins by shuffle.
+    row count never changes (lookup codes are unique). Lookups are broadcast after a size
+    check; a large one joins by shuffle.
     """
     small = broadcast_if_small(
         {n: lk.select(F.col(code).cast("double").alias(f"_code_{n}"), F.col(desc))
-         for n, (lk, code, desc) in lookups.items()},
-        max_rows=max_broadcast_rows,
-    )
+         for n, (lk, code, desc) in lookups.items()})
     out = df
     for n, (_, code, _desc) in lookups.items():
         out = out.join(small[n], F.col(code) == F.col(f"_code_{n}"), "left").drop(f"_code_{n}")
     return out
 
 
-def rows_without_match(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` has no row in ``other`` (a left anti-join)."""
-    return df.join(other.select(key), key, "left_anti")
+def rows_without_match(df: DataFrame, other: DataFrame, key: str, *, spread: str | None = None,
+                       hot: list | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``key`` has no row in ``other``, hot keys split (``split_hot_join``)."""
+    return split_hot_join(df, other.select(key), key, "left_anti", spread=spread, hot=hot)
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -126,7 +106,7 @@ def select_by_type(df: DataFrame, kind: str = "numeric", exclude: list[str] = ()
     return df.select(*[f.name for f in df.schema.fields if test(f.dataType) and f.name not in exclude])
 
 
-def hot_keys(df: DataFrame, key: str, share: float, max_keys: int = 1000) -> list:
+def hot_keys(df: DataFrame, key: str, share: float) -> list:
     """Key values holding more than ``share`` of the rows (at most 1 / share of them exist).
 
     One counting aggregate, combined map-side; only the hot values reach the driver.
@@ -136,7 +116,7 @@ def hot_keys(df: DataFrame, key: str, share: float, max_keys: int = 1000) -> lis
         return []
     threshold = max(1, int(share * total))
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold)
-    return [r[0] for r in counts.select(key).limit(max_keys).collect()]
+    return [r[0] for r in counts.select(key).collect()]
 
 
 def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", *,
@@ -149,10 +129,10 @@ def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     and the right rows of those keys - few per key - are repeated once per salt, so a key
     with a third of all rows is worked on by ``salts`` tasks instead of one. Other keys join
     normally. ``hot`` may be given (e.g. found on a cheaper frame); otherwise it is measured
-    on ``left``. The result equals ``left.join(right, key, how)`` for inner and left joins.
+    on ``left``. The result equals ``left.join(right, key, how)`` for inner, left and left anti-joins.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("split_hot_join supports inner and left joins")
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError("split_hot_join supports inner, left and left anti-joins")
     hot = hot_keys(left, key, share) if hot is None else hot
     if not hot:
         return left.join(right, key, how)

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from assayer.operators.relational import decode_codes, one_per_key
 from assayer.plans.common import join_sales_to_records, latest_first, single_family
-from assayer.runtime import new_run_name, tag_for, work_root
+from assayer.runtime import files_tag, new_run_name, tag_for, work_root
 from assayer.sources.files import read_csv, saved_or_built, write_csv
 from assayer.sources.schemas import LOOKUPS, PROPERTIES_SCHEMA
 from assayer.sources.tables import nan_to_null, read_lookup, read_predictions, read_properties, read_table
@@ -34,9 +34,11 @@ def extract_single_family_sales(spark: SparkSession, base: str, root: str | None
     """The single-family sales extract, built and saved on the first run, reused afterwards.
 
     Inputs are read under their declared schemas (checked against the files). The saved copy
-    lives under ``root`` (default: a folder for ``base`` in the session's shared work area).
+    lives under ``root`` (default: a folder in the session's shared work area for the input files
+    as they are now, so changed files give a new extract).
     """
-    root = root or f"{work_root(spark)}/extracts/single_family_sales/{tag_for(base)}"
+    root = root or (f"{work_root(spark)}/extracts/single_family_sales/"
+                    + files_tag(spark, f"{base}/predictions_2017.parquet", f"{base}/properties_2017.parquet"))
 
     def build() -> DataFrame:
         return build_single_family_sales(read_predictions(spark, base, validate=True),
@@ -52,21 +54,26 @@ def csv_extract_round_trip(spark: SparkSession, base: str, root: str | None = No
     return read_csv(spark, path, EXTRACT_SCHEMA)
 
 
-def load_properties(spark: SparkSession, base: str, table: str = "properties_2017_loaded",
-                    root: str | None = None) -> DataFrame:
-    """Load the parcel files into a catalog table under the declared schema, NaN as NULL.
+# Marks the views that ``load_properties`` made, the only ones that it replaces.
+LOAD_MARK = "assayer.load"
 
-    A file whose columns or types differ from the declaration stops the load. Each load
-    writes a fresh committed folder under ``root`` and then points the table at it, so a
-    rerun replaces the table's contents (never appends) and a stopped load leaves the
-    previous table intact.
+
+def load_properties(spark: SparkSession, base: str, table: str = "properties_2017_loaded") -> DataFrame:
+    """Load the parcel files into a managed table under the declared schema, NaN as NULL.
+
+    A file whose columns or types differ from the declaration stops the load. Each load fills a
+    new managed table, and then the view ``table`` is turned to it in one step: a rerun replaces
+    what readers see, never appends, and a stopped load changes nothing. Tables of earlier loads
+    stay until they are dropped by hand. A table or view of that name from elsewhere is an error.
     """
-    root = root or f"{work_root(spark)}/tables/{table}"
-    df = read_table(spark, f"{base}/properties_2017.parquet", PROPERTIES_SCHEMA, validate=True)
-    path = f"{root}/{new_run_name()}"
-    nan_to_null(df).write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-    spark.catalog.createTable(table, path=path, source="parquet", schema=PROPERTIES_SCHEMA)
+    if spark.catalog.tableExists(table):
+        marks = {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES `{table}`").collect()}
+        if LOAD_MARK not in marks:
+            raise ValueError(f"{table} exists and was not made by this job")
+    rows = nan_to_null(read_table(spark, f"{base}/properties_2017.parquet", PROPERTIES_SCHEMA, validate=True))
+    loaded = f"{table}_{new_run_name().replace('-', '_')}"
+    rows.write.format("parquet").saveAsTable(loaded)
+    spark.sql(f"CREATE OR REPLACE VIEW `{table}` TBLPROPERTIES ('{LOAD_MARK}' = '{loaded}') AS SELECT * FROM `{loaded}`")
     return spark.table(table)
 
 

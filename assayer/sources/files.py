@@ -35,8 +35,8 @@ def saved_or_built(spark: SparkSession, root: str, build: Callable[[], DataFrame
                    schema: StructType | None = None) -> DataFrame:
     """Read the newest complete saved copy under ``root``, or build, save and read it.
 
-    The saved copy is never invalidated: delete the folder (outside this library) to force a
-    rebuild. Reading it back cuts the lineage of everything that built it.
+    A saved copy stays valid for good, so ``root`` should name the state of the inputs
+    (``runtime.files_tag``). Reading it back cuts the lineage of everything that built it.
     """
     done = latest_complete_run(spark, root)
     if done is None:
@@ -75,10 +75,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return df.withColumns(fixes) if fixes else df
 
 
-def latest_csv(spark: SparkSession, root: str) -> str | None:
-    return latest_complete_run(spark, root)
-
-
 def read_jdbc(spark: SparkSession, url: str, query: str, *, partition_column: str | None = None,
               lower: int | None = None, upper: int | None = None, partitions: int = 1,
               properties: dict[str, str] | None = None) -> DataFrame:

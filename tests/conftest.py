@@ -22,6 +22,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="assayer-wh-", dir="/tmp"))
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):

@@ -8,17 +8,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.functions.codes import code_as_text
+from assayer.functions.codes import code_as_text, text_as_number
 from assayer.functions.dates import valid_date
 from assayer.functions.features import estimate_from_log_error, log_error_from_estimate
 from assayer.operators import missing as miss
 from assayer.operators import outliers as out
 from assayer.operators.chart_data import histogram
 from assayer.operators.encode import one_hot
-from assayer.operators.evaluate import mse, rmse
+from assayer.operators.evaluate import mse, one_way_anova, rmse
 from assayer.operators.profile import column_modes, correlation_matrix, nulls_by_row
 from assayer.operators.quantiles import exact_quantiles, grouped_exact_quantiles
-from assayer.operators.regression import fit_linear, min_norm_solve, moments, rfe
+from assayer.operators.regression import Moments, fit_linear, min_norm_solve, moments, rfe, with_memberships
+from assayer.operators.relational import rows_without_match
 from assayer.operators.scale import fit_minmax
 from assayer.operators.split import assign_split
 
@@ -61,6 +62,72 @@ def test_grouped_quantiles_keep_the_null_group(spark):
     assert rows["a"]["q0"] == 2.0 and rows[None]["q0"] == 15.0 and rows["b"]["count"] == 1
 
 
+def test_grouped_quantiles_of_many_groups_and_a_frequent_value(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(g), float(v)) for g, v in zip(rng.integers(1, 300, 6000), np.round(rng.normal(0, 5, 6000), 1))]
+    rows += [(0, 1.5)] * 5000 + [(0, float(v)) for v in range(1000)] + [(300, None), (300, float("nan"))]
+    got = {r["g"]: r for r in grouped_exact_quantiles(
+        spark.createDataFrame(rows, "g int, v double").repartition(5), "g", "v", [0, 0.3, 0.99, 1]).collect()}
+    assert len(got) == len({g for g, _ in rows})
+    assert got[300]["count"] == 0 and got[300]["q1"] is None
+    for g in set(got) - {300}:
+        vals = [v for h, v in rows if h == g]
+        assert got[g]["count"] == len(vals)
+        for i, p in enumerate([0, 0.3, 0.99, 1]):
+            assert got[g][f"q{i}"] == pytest.approx(brute_quantile(vals, p), rel=1e-12)
+
+
+def test_rows_of_hot_and_missing_keys_are_kept_without_a_match(spark):
+    left = spark.createDataFrame([(i, 7 if i < 50 else 8 if i < 90 else i) for i in range(100)] + [(100, None)], "id int, k int")
+    right = spark.createDataFrame([(8,), (8,), (95,), (None,)], "k int")
+    ids = {r.id for r in rows_without_match(left, right, "k", spread="id").collect()}
+    assert ids == set(range(50)) | set(range(90, 101)) - {95}
+
+
+def test_text_becomes_a_number_only_as_a_whole(spark):
+    cases = {" 0100": 100.0, "0100\u00a0\n": 100.0, "1e3": 1000.0, "-.5": -0.5, "+7.": 7.0, "010D": None, "12f": None, "": None,
+             "NaN": None, "Infinity": None, "1 2": None, "1.2.3": None, ".": None, "\u0661": None}
+    df = spark.createDataFrame([(t,) for t in cases] + [(None,)], "t string")
+    assert {r.t: r.n for r in df.select("t", text_as_number("t").alias("n")).collect()} == {**cases, None: None}
+
+
+def test_anova_matches_the_closed_form_for_three_groups(spark):
+    """With two degrees of freedom between groups the tail is (1 + 2 f / d) ** (-d / 2)."""
+    df = spark.createDataFrame([(g, float(v)) for g, v in [(0, 1), (0, 2), (0, 3), (1, 2), (1, 4), (1, 6), (2, 5), (2, 6), (2, 7)]],
+                               "g int, v double")
+    found = one_way_anova(df, "v", {"g": (F.col("g"), 3), "each": (F.col("v").cast("int"), 7)})
+    n, f, p = found["g"]
+    assert n == 9 and f == pytest.approx((24 / 2) / (12 / 6))
+    assert p == pytest.approx((1 + 2 * f / 6) ** -3, abs=1e-12)
+    assert found["each"] == (9, None, None)
+
+
+def test_memberships_add_the_same_moments_as_indicator_columns(spark):
+    rng = np.random.default_rng(3)
+    rows = [(float(a), float(b) - 1.2e8, int(g), float(y)) for a, b, g, y in
+            zip(rng.normal(5, 2, 400), rng.normal(0, 1e5, 400), rng.integers(0, 3, 400), rng.normal(0, 1, 400))]
+    df = spark.createDataFrame(rows, "a double, b double, g int, y double")
+    added = with_memberships(moments(df, ["a", "b"], "y"), df, {"g": (F.col("g"), ["g0", "g1", "g2"])})["g"]
+    plain = moments(df.withColumns({f"g{i}": (F.col("g") == i).cast("double") for i in range(3)}),
+                    ["a", "b", "g0", "g1", "g2"], "y")
+    assert added.names == plain.names
+    scale = np.sqrt(np.outer(np.diag(plain.cov), np.diag(plain.cov)))
+    assert np.abs(added.cov - plain.cov).max() < 1e-9 * scale.max() and (np.abs(added.cov - plain.cov) < 1e-9 * scale).all()
+    assert added.mean == pytest.approx(plain.mean)
+
+
+def test_elimination_takes_the_earlier_of_two_equal_features():
+    """Two counties: their indicators are opposite, so rounding alone tells their coefficients apart."""
+    rng = np.random.default_rng(1)
+    for _ in range(20):
+        county = rng.integers(0, 2, 200)
+        x = np.column_stack([rng.normal(0, 1e-3, 200), county, 1 - county])
+        y = x @ [900.0, 3.0, 0.0] + rng.normal(0, 0.1, 200)
+        cov = np.cov(np.column_stack([x, y]).T, bias=True)
+        m = Moments(["x", "first", "second", "y"], 200, np.append(x.mean(0), y.mean()), cov)
+        assert rfe(m, ["x", "first", "second"], 2)[0] == ["x", "second"]
+
+
 def test_fill_thresholds_round_half_to_even():
     assert miss.half_even_round(0.5 * 5) == 2
     assert miss.half_even_round(0.7 * 5) == 4

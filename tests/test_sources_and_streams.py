@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.runtime import new_run_name, path_exists
+from assayer.runtime import files_tag, new_run_name, path_exists
 from assayer.sources.files import read_csv, saved_or_built, write_csv
 from assayer.sources.schemas import PREDICTIONS_SCHEMA
 from assayer.sources.tables import SchemaMismatchError, read_table
@@ -127,3 +127,41 @@ def test_one_file_without_a_column_stops_the_load(spark, scratch):
     spark.range(3).write.mode("append").parquet(f"{scratch}/t")
     with pytest.raises(SchemaMismatchError):
         read_table(spark, f"{scratch}/t", declared, validate=True)
+
+
+def test_a_replayed_batch_changes_nothing_and_compaction_leaves_one_row_per_key(spark, scratch):
+    write = st._upsert(scratch, st.LATEST_SALE, st.newest_sales, every=2)
+    batches = ["(1, 10, DATE'2017-01-05', 0.1), (2, 11, DATE'2017-01-06', 0.2)", "(1, 12, DATE'2017-02-01', 0.3)",
+               "(2, 13, DATE'2017-03-01', NULL)"]
+    for number, rows in enumerate(batches):
+        batch = spark.sql(f"SELECT * FROM VALUES {rows} AS t(parcelid, sale_id, transactiondate, logerror)").selectExpr(
+            "bigint(parcelid)", "bigint(sale_id)", "transactiondate", "double(logerror)")
+        for _ in range(2):  # a stop after the write, before the commit, runs the batch again
+            write(batch, number)
+    table = st.read_latest_sale_table(spark, scratch)
+    assert sorted((r.parcelid, r.sale_id, r.logerror) for r in table.collect()) == [(1, 12, 0.3), (2, 13, None)]
+    for name in os.listdir(f"{scratch}/compacted"):
+        assert spark.read.parquet(f"{scratch}/compacted/{name}").count() == 2
+
+
+def test_a_load_replaces_its_own_rows_and_no_other_table(spark, sf001):
+    from assayer.plans.extracts import load_properties
+
+    name = new_run_name().replace("-", "_")
+    rows = spark.read.parquet(f"{sf001}/properties_2017.parquet").count()
+    for _ in range(2):
+        assert load_properties(spark, sf001, name).count() == rows
+    managed = {t.name: t.tableType for t in spark.catalog.listTables() if t.name.startswith(name)}
+    assert sorted(managed.values()) == ["MANAGED", "MANAGED", "VIEW"]
+    spark.range(3).write.saveAsTable(f"other_{name}")
+    with pytest.raises(ValueError):
+        load_properties(spark, sf001, f"other_{name}")
+    assert spark.table(f"other_{name}").count() == 3
+
+
+def test_a_changed_input_file_gives_a_new_tag(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/t")
+    first = files_tag(spark, f"{scratch}/t")
+    assert files_tag(spark, f"{scratch}/t") == first
+    spark.range(3).write.mode("append").parquet(f"{scratch}/t")
+    assert files_tag(spark, f"{scratch}/t") != first

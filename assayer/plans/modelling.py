@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from assayer.functions.features import log_error_from_estimate
 from assayer.operators.cluster import KMeansFit, assign_expr, kmeans, kmeans_many, kmeans_sweep
-from assayer.operators.encode import cluster_indicators
-from assayer.operators.evaluate import rmse
-from assayer.operators.regression import LinearModel, fit_linear, moments, rfe, solve
+from assayer.operators.encode import cluster_indicators, county_indicators
+from assayer.operators.evaluate import one_way_anova, rmse
+from assayer.operators.regression import LinearModel, fit_linear, moments, rfe, solve, with_memberships
 from assayer.operators.split import assign_split
-from assayer.plans.strict import prepare_strict
+from assayer.plans.common import single_family_properties
+from assayer.plans.strict import prepare_strict, with_strict_names
 from assayer.runtime import materialize
 
 # Features of the value models, in candidate order.
@@ -32,8 +33,12 @@ CLUSTERINGS = {
     "house_size": (["house_size"], 4),
     "location": (LOCATION, 6),
 }
-# Columns never offered to the cluster-augmented regression.
-NOT_CANDIDATES = ["parcelid", "split", "regionidcity", "regionidzip", "actual_value", "logerror", "estimated"]
+# Clusterings whose log errors are compared: do sales of some places, sizes or values err more?
+ERROR_CLUSTERINGS = {
+    "location": (LOCATION, 6),
+    "size": (["house_size"], 4),
+    "estimate": (["estimated"], 6),
+}
 
 
 def strict_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -68,6 +73,18 @@ def cluster_logerror_means(spark: SparkSession, base: str, k: int = 6) -> DataFr
         F.count(F.lit(1)).alias("rows"), F.avg("logerror").alias("mean_logerror"))
 
 
+def cluster_logerror_significance(spark: SparkSession, base: str) -> DataFrame:
+    """Does the log error differ between clusters by location, house size or estimate more than
+    chance would allow? One analysis of variance per clustering."""
+    rows = strict_rows(spark, base)
+    fits = kmeans_many(rows, ERROR_CLUSTERINGS)
+    tests = one_way_anova(rows, "logerror", {name: (assign_expr(fit.features, fit.centers), fit.k)
+                                             for name, fit in fits.items()})
+    return spark.createDataFrame(
+        [(name, [[float(x) for x in c] for c in fits[name].centers], *tests[name]) for name in ERROR_CLUSTERINGS],
+        "clustering string, centers array<array<double>>, sales bigint, f_statistic double, p_value double")
+
+
 def elbow_curve(spark: SparkSession, base: str, ks: range = range(2, 13)) -> DataFrame:
     """Within-cluster sum of squares of k-means on the recovered estimate for each k."""
     fits = kmeans_sweep(strict_rows(spark, base), ["estimated"], list(ks))
@@ -83,6 +100,18 @@ def ols_value_model(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(model.terms(), "term string, coefficient double")
 
 
+def score_parcel_roll(spark: SparkSession, base: str) -> DataFrame:
+    """The value model's estimate, and its log error, for every single-family record, sold or not.
+
+    A record without a county or any other feature gets no estimate.
+    """
+    model = fit_linear(strict_rows(spark, base), VALUE_FEATURES, "estimated")
+    roll = county_indicators(with_strict_names(single_family_properties(spark, base)))
+    scored = roll.withColumn("predicted_estimate", F.when(F.col("fips").isNotNull(), model.prediction()))
+    return scored.select("id", "parcelid", "predicted_estimate",
+                         log_error_from_estimate("predicted_estimate", "actual_value").alias("predicted_logerror"))
+
+
 def rfe_select(spark: SparkSession, base: str, keep: int = 9) -> DataFrame:
     """Recursive feature elimination of the value model down to ``keep`` features."""
     m = moments(strict_rows(spark, base), VALUE_FEATURES, "estimated")
@@ -156,15 +185,20 @@ class ClusterRegression:
         return expr
 
 
-def fit_cluster_regression(train: DataFrame, features: list[str], k: int, target: str = "estimated",
-                           keep: int = 12, seed: int = 42, clustering: KMeansFit | None = None) -> ClusterRegression:
-    """Cluster the training rows, add indicators, select ``keep`` features by RFE, fit."""
-    clustering = clustering or kmeans(train, features, k, seed)
-    labelled = cluster_indicators(clustering.assign(train, "_cluster"), "_cluster", k)
-    candidates = [c for c in labelled.columns if c not in NOT_CANDIDATES and c != target]
-    m = moments(labelled, candidates, target)
-    kept, ranks = rfe(m, candidates, keep)
-    return ClusterRegression(clustering, solve(m, kept), candidates, ranks)
+def fit_cluster_regressions(train: DataFrame, clusterings: dict[str, KMeansFit], target: str = "estimated",
+                            keep: int = 12) -> dict[str, ClusterRegression]:
+    """For each clustering: add its indicators, select ``keep`` features by elimination, fit.
+
+    All models share one pass for the moments of the features and one for the clusters' means.
+    """
+    members = {name: (assign_expr(fit.features, fit.centers), [f"cluster_{i}" for i in range(fit.k)])
+               for name, fit in clusterings.items()}
+    fitted = {}
+    for name, m in with_memberships(moments(train, VALUE_FEATURES, target), train, members).items():
+        candidates = m.names[:-1]
+        kept, ranks = rfe(m, candidates, keep)
+        fitted[name] = ClusterRegression(clusterings[name], solve(m, kept), candidates, ranks)
+    return fitted
 
 
 def _split_rows(spark: SparkSession, base: str, seed: int = 123) -> DataFrame:
@@ -183,7 +217,7 @@ def cluster_regression_fit(spark: SparkSession, base: str, clustered_on: str = "
     rows = _split_rows(spark, base)
     features, k = CLUSTERINGS[clustered_on]
     train = rows.filter(F.col("split") == "train")
-    fitted = fit_cluster_regression(train, features, k)
+    fitted = fit_cluster_regressions(train, {clustered_on: kmeans(train, features, k)})[clustered_on]
     score = _score(fitted, train).collect()[0]
     terms = [(clustered_on, k, t, float(c), fitted.ranks.get(t, 1), float(score["rmse"]), int(score["rows"]))
              for t, c in fitted.model.terms()]
@@ -196,19 +230,35 @@ def cluster_regression_score(spark: SparkSession, base: str, clustered_on: str =
     """Fit on train, then score validate and test rows: RMSE per split."""
     rows = _split_rows(spark, base)
     features, k = CLUSTERINGS[clustered_on]
-    fitted = fit_cluster_regression(rows.filter(F.col("split") == "train"), features, k)
+    train = rows.filter(F.col("split") == "train")
+    fitted = fit_cluster_regressions(train, {clustered_on: kmeans(train, features, k)})[clustered_on]
     return _score(fitted, rows.filter(F.col("split") != "train")).select(
         F.lit(clustered_on).alias("clustered_on"), F.lit(k).alias("k"), "split", "rows", "rmse")
 
 
+def cluster_regression_coefficients_by_split(spark: SparkSession, base: str) -> DataFrame:
+    """The model clustered on the estimate, fitted on train and on train plus validate rows: are
+    the selected features and their coefficients stable? Eliminated features have none."""
+    rows = _split_rows(spark, base)
+    train = rows.filter(F.col("split") == "train")
+    features, k = CLUSTERINGS["estimated"]
+    clustering = kmeans(train, features, k)
+    centres = {f"cluster_{i}": float(c[0]) for i, c in enumerate(clustering.centers)}
+    out = []
+    for fitted_on, part in (("train", train), ("train+validate", rows.filter(F.col("split") != "test"))):
+        fitted = fit_cluster_regressions(part, {"estimated": clustering})["estimated"]
+        coefficients = dict(fitted.model.terms())
+        out += [(fitted_on, term.replace("cluster_", "cluster "), coefficients.get(term), centres.get(term))
+                for term in ["intercept", *fitted.candidates]]
+    return spark.createDataFrame(out, "fitted_on string, term string, coefficient double, centre double")
+
+
 def compare_cluster_models(spark: SparkSession, base: str) -> DataFrame:
     """Train and validate RMSE for four clusterings; the lowest validate RMSE is scored on
     test. ``uses_target`` flags clusterings that see the target or its inputs."""
     rows = _split_rows(spark, base)
     train = rows.filter(F.col("split") == "train")
-    clusterings = kmeans_many(train, CLUSTERINGS)
-    fitted = {name: fit_cluster_regression(train, features, k, clustering=clusterings[name])
-              for name, (features, k) in CLUSTERINGS.items()}
+    fitted = fit_cluster_regressions(train, kmeans_many(train, CLUSTERINGS))
     # All four models scored on every split in one grouped pass.
     scores = rows.groupBy("split").agg(*[rmse("estimated", m.prediction()).alias(name) for name, m in fitted.items()])
     by_split = {r["split"]: r for r in scores.collect()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.functions.codes import code_as_text, county_name
+from assayer.functions.codes import code_as_text, county_name, text_as_number
 from assayer.functions.features import age_from_year, ratio
 from assayer.functions.missing import present_value
 from assayer.operators import missing as miss
@@ -105,6 +105,14 @@ def region_codes_as_text(spark: SparkSession, base: str) -> DataFrame:
                                           code_as_text("regionidzip").alias("zip"))
 
 
+def land_use_codes_as_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """The counties' land-use codes as numbers, so that ' 0100' and '100' agree; other codes are flagged."""
+    code = F.col("propertycountylandusecode")
+    return properties(spark, base).select(
+        "id", text_as_number(code).alias("use_code"),
+        (code.isNotNull() & text_as_number(code).isNull()).alias("rejected"))
+
+
 def decode_property_types(spark: SparkSession, base: str) -> DataFrame:
     """Every record with the descriptions of its seven type codes."""
     lookups = {t: (read_lookup(spark, base, t), code, desc) for t, (code, desc) in LOOKUPS.items()}

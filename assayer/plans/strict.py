@@ -111,13 +111,18 @@ def county_estimate_accuracy(spark: SparkSession, base: str) -> DataFrame:
     return county_accuracy(prepare_strict(spark, base))
 
 
-def outlier_report_after_cleaning(spark: SparkSession, base: str) -> DataFrame:
-    """Outliers by three rules in the cleaned sales, beside those in the raw roll."""
-    raw = read_properties(spark, base).withColumns({
+def with_strict_names(props: DataFrame) -> DataFrame:
+    """Parcel records with the columns of the cleaned rows that need no sale, nothing cleaned."""
+    return props.withColumns({
         "age": age_from_year("yearbuilt"),
         "tax_rate": ratio("taxamount", "taxvaluedollarcnt", scale=100.0),
     }).withColumnsRenamed({"calculatedfinishedsquarefeet": "house_size", "lotsizesquarefeet": "lotsize",
                            "taxvaluedollarcnt": "actual_value"})
+
+
+def outlier_report_after_cleaning(spark: SparkSession, base: str) -> DataFrame:
+    """Outliers by three rules in the cleaned sales, beside those in the raw roll."""
+    raw = with_strict_names(read_properties(spark, base))
     counts = {"raw": outlier_counts(raw, [c for c in DOUBLE_COLUMNS if c in raw.columns]),
               "clean": outlier_counts(materialize(prepare_strict(spark, base)), DOUBLE_COLUMNS)}
     rules = ("iqr", "zscore", "percentile")

@@ -143,3 +143,41 @@ def test_every_sale_is_labelled_with_four_segments(spark, sf001):
     assert len({r.parcelid for r in rows}) == len(rows) > 0
     names = {f"cluster {i}" for i in range(8)}
     assert all({r[i] for r in rows} <= names for i in range(2, 6)) and {r.logerror_segment for r in rows} == names
+
+
+def test_every_single_family_record_is_scored(spark, sf001):
+    from assayer.plans.common import single_family_properties
+
+    rows = modelling.score_parcel_roll(spark, sf001).collect()
+    assert len(rows) == single_family_properties(spark, sf001).count()
+    terms = {r.term: r.coefficient for r in modelling.ols_value_model(spark, sf001).collect()}
+    roll = {r.id: r for r in single_family_properties(spark, sf001).collect()}
+    for r in rows[:500]:
+        p = roll[r.id]
+        inputs = [p.bathroomcnt, p.bedroomcnt, p.calculatedfinishedsquarefeet, p.latitude, p.longitude, p.lotsizesquarefeet,
+                  p.yearbuilt, p.taxamount, p.fips]
+        if any(x is None for x in inputs) or not p.taxvaluedollarcnt:
+            assert r.predicted_estimate is None and r.predicted_logerror is None
+            continue
+        values = [*inputs[:6], 2017 - p.yearbuilt, 100 * p.taxamount / p.taxvaluedollarcnt,
+                  *[float(p.fips == code) for code in (6037, 6059, 6111)]]
+        want = terms["intercept"] + sum(terms[f] * v for f, v in zip(modelling.VALUE_FEATURES, values))
+        assert r.predicted_estimate == pytest.approx(want, rel=1e-7, abs=1e-2)
+
+
+def test_coefficients_by_split_keep_twelve_features_each(spark, sf001):
+    rows = modelling.cluster_regression_coefficients_by_split(spark, sf001).collect()
+    for fitted_on in ("train", "train+validate"):
+        own = {r.term: r for r in rows if r.fitted_on == fitted_on}
+        assert len(own) == 18 and sum(r.coefficient is not None for r in own.values()) == 13
+        centres = [own[f"cluster {i}"].centre for i in range(6)]
+        assert centres == sorted(centres) and own["age"].centre is None
+
+
+def test_segment_features_are_complete_and_scaled_by_train_rows(spark, sf001):
+    from assayer.plans.imputed import SEGMENT_OUTPUT, TRIMMED, prepare_segment_features
+
+    df = prepare_segment_features(spark, sf001).toPandas()
+    assert list(df.columns) == SEGMENT_OUTPUT and df.parcelid.is_unique and not df.isna().any().any()
+    train = df[df.split == "train"][["logerror", *TRIMMED]]
+    assert (train.min() == 0).all() and train.max().to_numpy() == pytest.approx(np.ones(12))

@@ -64,10 +64,10 @@ class Encoder:
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces and append their ids to the pool."""
         model = self.tokenizer.model
-        plain = [x.isascii() and x.isalpha() for x in map(str.rstrip, pieces)]
+        plain = [x.isascii() and x.isalpha() for x in (piece.rstrip(" ") for piece in pieces)]
         whole = iter(self.tokenizer.encode_batch_fast([x for x, p in zip(pieces, plain) if not p],
                                                       add_special_tokens=False))
-        found = [[t.id for t in model.tokenize(x.rstrip())] if p else next(whole).ids for x, p in zip(pieces, plain)]
+        found = [[t.id for t in model.tokenize(x.rstrip(" "))] if p else next(whole).ids for x, p in zip(pieces, plain)]
         count, used = len(self.known), int(self.ends[len(self.known)])
         ends = used + np.cumsum([len(x) for x in found])
         while count + len(found) + 1 > len(self.ends):

@@ -26,7 +26,9 @@ def crc(ids) -> int:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_gives_the_librarys_ids(odd_texts, name):
-    texts = [t or "" for t in odd_texts.values()] + ["a <|endoftext|> b", "(x)y-z 1a2 é,é…, ×÷ a'b 's 'sa ''"]
+    # Made-up texts: characters that Python strips as white space, though the vocabulary may hold them.
+    marks = [f"word{mark} next word{mark}" for mark in "\x1c\x1d\x1e\x1f\x85\xa0\u2028"]
+    texts = [t or "" for t in odd_texts.values()] + marks + ["a <|endoftext|> b", "(x)y-z 1a2 é,é…, ×÷ a'b 's 'sa ''"]
     library = Tokenizer.from_file(tokens.vocabulary(name))
     for rows in (texts, texts[:5], [""], texts[:-2]):
         ids, offsets = tokens.Encoder(tokens.vocabulary(name)).encode(pa.array(rows, pa.string()))

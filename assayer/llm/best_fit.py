@@ -127,7 +127,8 @@ def pack(pieces: DataFrame, tasks: int, capacity: int = 2048) -> DataFrame:
 
 
 def packed_sequences(docs: DataFrame, vocabulary: str | None = None, end_id: int = 0, capacity: int = 2048,
-                     documents_per_task: int = 25_000, with_ids: bool = True) -> DataFrame:
+                     documents_per_task: int = 25_000, with_ids: bool = True,
+                     text_bytes_per_task: int = 64 << 20) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
     Reads ``doc_id`` and ``text`` and ignores other columns. Returns one row per piece:
@@ -135,10 +136,14 @@ def packed_sequences(docs: DataFrame, vocabulary: str | None = None, end_id: int
     ``ids_crc32``, ``sequence_id``, ``offset`` (place in the sequence, without gaps) and ``ids``. A
     sequence's training input is its pieces' ``ids`` in order of ``offset``.
 
+    The number of packing tasks follows the number of documents or the length of their texts,
+    whichever asks for more, so a few very long texts are packed by many tasks too.
+
     A null or empty text gives one piece holding only ``end_id``. Rows that repeat are packed
     each. A null ``doc_id`` stays null. An empty table gives no pieces.
     """
-    tasks = max(1, round(docs.count() / documents_per_task))
+    count, text_bytes = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    tasks = max(1, round(count / documents_per_task), -(-text_bytes // text_bytes_per_task))
     pieces = token_pieces(docs, vocabulary or tokens.vocabulary(), end_id, capacity, with_ids)
     return pack(pieces, tasks, capacity)
 

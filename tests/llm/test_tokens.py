@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from assayer.llm import best_fit, store, token_planes, tokens
@@ -93,6 +94,13 @@ def test_packing_holds_every_piece_once(odd_docs, no_docs, plain_ids):
     assert best_fit.packed_sequences(no_docs).collect() == []
 
 
+def test_long_texts_are_packed_by_many_tasks(spark):
+    docs = spark.range(3).selectExpr("id as doc_id", "repeat('word ', 8000000) as text")
+    rows = best_fit.packed_sequences(docs, with_ids=False).groupBy((F.col("sequence_id") / 2**40).cast("int")).agg(F.sum("length"))
+    tokens_of = [r[1] for r in rows.collect()]
+    assert len(tokens_of) == 2 and sum(tokens_of) == 24_000_003 and max(tokens_of) < 13_000_000
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     draw, capacity = np.random.default_rng(5), 100
     lengths = sorted(draw.integers(1, capacity + 1, 2000).tolist(), reverse=True)

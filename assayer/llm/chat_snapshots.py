@@ -16,20 +16,46 @@ from assayer.llm.store import stored
 PART_TURNS = 1000
 
 
-def prefix_hashes(turns: DataFrame) -> DataFrame:
-    """``turns`` (``conv_id``, ``turn``, ``role``, ``text``) with their ``place`` from 1, the 128-bit hash
-    (``hash_a``, ``hash_b``) of the conversation up to them, and its number of ``turns``.
+def ordered_turns(turns: DataFrame) -> DataFrame:
+    """Distinct turns in order over all tasks, stored with their ``task`` and a number ``at`` that counts up within it.
 
-    The hash is the exclusive or of one hash per turn that includes its place, so it rolls forward
-    as a running aggregate. A turn that is logged twice in a conversation counts once.
+    A turn that is logged twice in a conversation counts once. A long conversation is spread over
+    many tasks.
     """
-    turns = turns.select("conv_id", "turn", "role", "text").distinct()
-    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    placed = turns.withColumn("place", F.row_number().over(in_order))
-    so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    said = lambda seed: F.xxhash64(F.lit(seed), "place", F.col("role").isNull(), "role", F.col("text").isNull(), "text")
-    return (placed.withColumn("hash_a", F.bit_xor(said(1)).over(so_far)).withColumn("hash_b", F.bit_xor(said(2)).over(so_far))
-            .withColumn("turns", F.count("*").over(Window.partitionBy("conv_id"))))
+    order = ["conv_id", "turn", "role", "text"]
+    ranged = turns.select(*order).distinct().repartitionByRange("conv_id", "turn", "role", F.substring("text", 1, 32))
+    return stored(ranged.sortWithinPartitions(*order).withColumn("task", F.spark_partition_id())
+                  .withColumn("at", F.monotonically_increasing_id()), "chat-turns")
+
+
+def stretches(ordered: DataFrame) -> DataFrame:
+    """One row per conversation and task: its number of ``turns``, and the ``shift`` from ``at`` to the place from 1."""
+    whole = Window.partitionBy("conv_id")
+    earlier = whole.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counted = ordered.groupBy("conv_id", "task").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    return counted.select("conv_id", "task", F.sum("n").over(whole).alias("turns"),
+                          (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+
+
+def prefix_hashes(ordered: DataFrame) -> DataFrame:
+    """The ``place`` from 1 of every turn, the 128-bit hash (``hash_a``, ``hash_b``) of the conversation up to
+    it, and the conversation's number of ``turns``.
+
+    The hash is the exclusive or of one hash per turn that includes its place. It rolls forward within
+    each task and starts from the hashes of earlier tasks.
+    """
+    key = ["conv_id", "task"]
+    said = lambda seed: F.xxhash64(F.lit(seed), F.col("role").isNull(), "role", F.col("text").isNull(), "text")
+    turns = (ordered.select(*key, "at", said(1).alias("a"), said(2).alias("b")).join(stretches(ordered), key)
+             .withColumn("place", F.col("at") + F.col("shift"))
+             .select(*key, "place", "turns", F.xxhash64("place", "a").alias("a"), F.xxhash64("place", "b").alias("b")))
+    earlier = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = (turns.groupBy(*key).agg(F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+              .select(*key, *(F.coalesce(F.bit_xor(x).over(earlier), F.lit(0)).alias(f"before_{x}") for x in "ab")))
+    so_far = Window.partitionBy(*key).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    rolled = turns.select(*key, "place", "turns", *(F.bit_xor(x).over(so_far).alias(x) for x in "ab"))
+    return rolled.join(before, key).select("conv_id", "place", "turns", *(
+        F.col(x).bitwiseXOR(F.col(f"before_{x}")).alias(f"hash_{x}") for x in "ab"))
 
 
 def maximal(hashed: DataFrame) -> DataFrame:
@@ -57,8 +83,10 @@ def training_chats(conversations: DataFrame) -> DataFrame:
     a null number comes first. Turns with a null ``conv_id`` belong to no chat and are left out. An
     empty table gives an empty result.
     """
-    hashed = stored(prefix_hashes(conversations.where("conv_id is not null")), "chat-turns")
-    turns = hashed.join(maximal(hashed), "conv_id").withColumn("part", F.floor((F.col("place") - 1) / PART_TURNS).cast("int"))
+    ordered = ordered_turns(conversations.where("conv_id is not null"))
+    kept = stretches(ordered).join(maximal(stored(prefix_hashes(ordered), "chat-hashes")), "conv_id")
+    turns = (ordered.join(kept, ["conv_id", "task"]).withColumn("place", F.col("at") + F.col("shift"))
+             .withColumn("part", F.floor((F.col("place") - 1) / PART_TURNS).cast("int")))
     said = F.array_sort(F.collect_list(F.struct("place", rendered_turn(F.col("role"), F.col("text")).alias("said"))))
     return turns.groupBy("conv_id", "part").agg(F.max("turns").alias("turns"), F.max("logs").alias("logs"),
                                                 F.array_join(said["said"], "").alias("text"))

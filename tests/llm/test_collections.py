@@ -112,6 +112,23 @@ def test_only_the_longest_logs_stay(spark):
     assert chat_snapshots.training_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).collect() == []
 
 
+def test_a_long_chat_is_spread_over_tasks(spark):
+    # Made-up chats: a long one, its equal, its beginning, and one that differs in the first turn.
+    chats = spark.range(12_000).selectExpr("id % 4 as conv_id", "id div 4 as turn", "'user' as role",
+                                           "if(id = 3, 'other', concat('say ', id div 4)) as text").where("conv_id <> 2 or turn < 2000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = chat_snapshots.ordered_turns(chats.where("conv_id = 0")).groupBy("task").count().collect()
+        found = chat_snapshots.training_chats(chats).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 4 and max(r["count"] for r in tasks) < 1000
+    assert {(r.conv_id, r.part, r.turns, r.logs) for r in found} == {(c, p, 3000, 2 if c == 0 else 1) for c in (0, 3) for p in range(3)}
+    for r in found:
+        said = re.findall(r"user\n(.*?)<", r.text)
+        assert said == ["other" if (r.conv_id, n) == (3, 0) else f"say {n}" for n in range(1000 * r.part, 1000 * r.part + 1000)]
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     day = lambda n: datetime(2024, 1, n)
     events = [("spam", "Example.org", day(5), True), ("spam", "example.org", day(10), False), ("spam", "example.org", day(7), True),

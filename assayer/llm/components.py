@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.llm.store import stored
+from assayer.operators.relational import split_hot_join
+
+
+def with_lowest(links: DataFrame) -> DataFrame:
+    """``links`` with ``low``, the smallest ``b`` of each ``a``; a node with very many links is spread over tasks."""
+    return split_hot_join(links, links.groupBy("a").agg(F.min("b").alias("low")), "a", spread="b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,13 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
              .distinct())
     edges = stored(edges, "components")
     before = None
-    by_node = Window.partitionBy("a")
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = (both.withColumn("low", F.least("a", F.min("b").over(by_node)))
-                  .where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
-        low = F.min("b").over(by_node)
-        smaller = (larger.distinct().withColumn("low", low)
+        larger = (with_lowest(both).where("b > a")
+                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")))
+        smaller = (with_lowest(stored(larger.distinct(), "components"))
                    .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                              F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
                    .select("e.a", "e.b").where("a <> b").distinct())

@@ -21,12 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.llm import words
 from assayer.llm.components import connected_components
 from assayer.llm.store import stored
+from assayer.operators.relational import split_hot_join
 
 CHUNK = 6
 SLICE_BYTES = 4 << 20
@@ -189,13 +190,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     classes = (described.where("n_shingles > 0 and id is not null").groupBy(*same)
                .agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")))
     classes = stored(classes, "near-classes")
-    by_key = Window.partitionBy("key")
-    met = (classes.select("id", "n_shingles", F.explode("keys").alias("key"))
-           .select("id", "key", F.count("*").over(by_key).alias("members"), F.sum("n_shingles").over(by_key).alias("shingles"),
-                   F.bit_xor(F.xxhash64("id")).over(by_key).alias("who"), F.bit_xor(F.xxhash64("id", F.lit(1))).over(by_key).alias("who_too"))
+    # Keys are summed up first; of those with the same members one is kept, and only its members are looked up.
+    keyed = classes.select("id", "n_shingles", F.explode("keys").alias("key"))
+    met = (keyed.groupBy("key").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"),
+                                    F.bit_xor(F.xxhash64("id")).alias("who"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("who_too"))
            .where("members > 1"))
-    first_key = F.min("key").over(Window.partitionBy("members", "shingles", "who", "who_too"))
-    members = (met.withColumn("first_key", first_key).where("key = first_key")
+    chosen = stored(met.groupBy("members", "shingles", "who", "who_too").agg(F.min("key").alias("key")), "near-keys")
+    total = chosen.agg(F.sum("members")).first()[0] or 0
+    hot = [row["key"] for row in chosen.where(F.col("members") > max(1, total // 100)).select("key").collect()]
+    likely = _marked(keyed.select("id", "key"), "key", chosen.select(F.col("key").alias("id"))).where("likely")
+    members = (split_hot_join(likely.select("id", "key"), chosen.select("key", "shingles"), "key", spread="id", hot=hot)
                .select("id", "key", F.ceil(F.col("shingles") / task_shingles).cast("int").alias("blocks"))
                .withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

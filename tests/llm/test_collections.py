@@ -13,6 +13,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from assayer.llm import chat_snapshots, components, near_dedup, rotated_codes, store, url_lists, warc_zstd
 from llm.conftest import prose, table
@@ -69,6 +70,20 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(301)} | {1000: 1000, 1001: 1000, 1002: 1000}
 
 
+def test_links_of_one_node_are_spread_over_tasks(spark):
+    links = spark.range(1, 20_001).selectExpr("0L as a", "id as b")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = components.with_lowest(links).groupBy(F.spark_partition_id(), "low").count().collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert {r.low for r in found} == {1} and sum(r["count"] for r in found) == 20_000
+    assert max(r["count"] for r in found) < 10_000
+
+
 def test_archives_round_trip(spark):
     same, odd = "é" * 600, "<p>" * 400
     html = {1: same, 2: same, 3: same, 4: None, 5: "", 6: "short", 7: "short", 8: odd, 9: "x" * 2_000_000} | {i: prose(300, i) for i in range(10, 40)}

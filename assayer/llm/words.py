@@ -7,6 +7,7 @@ byte at a few nanoseconds, so whole texts can be hashed without a Python loop ov
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,9 @@ import pyarrow as pa
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+CHUNK_BYTES = 1 << 20
+_GAP = re.compile(rb"[ \t-\r]")
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -48,6 +52,16 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
         start = stop
 
 
+def chunks(data: bytes, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Consecutive byte ranges of about ``size`` each that cut no word; a longer word makes a longer one."""
+    start = 0
+    while start < len(data):
+        gap = _GAP.search(data, min(start + size, len(data)))
+        end = gap.start() if gap else len(data)
+        yield start, end
+        start = end
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection, so different values stay different)."""
     values = (values ^ (values >> np.uint64(32))) * _MIX

@@ -174,7 +174,10 @@ def _passages(width: int, least: int):
                 edges = np.flatnonzero(inside[1:] != inside[:-1])
                 at, home, part = (places.values.field(k).to_numpy() for k in range(3))
                 order = np.lexsort((at, part, home))
+                # A longer passage may start at the same word; its further anchors are not in this one.
                 order = order[at[order] + width <= len(edges) // 2]
+                if not len(order):
+                    continue
                 at, home, part = at[order], home[order], part[order]
                 new = np.ones(len(at), bool)
                 new[1:] = (home[1:] != home[:-1]) | (part[1:] != part[:-1]) | (at[1:] - at[:-1] > reach + 1)

@@ -43,6 +43,15 @@ def test_passages_of_earlier_documents_go(spark, least):
     assert found(table(spark, texts), least) == brute_force(texts, least)
 
 
+def test_chance_likeness_of_short_runs(spark):
+    """Few distinct words: most anchors have a home, which holds few of the passages around them."""
+    draw = random.Random(9)
+    stock = [draw.choice("abc") for _ in range(4000)]
+    cut = lambda a: " ".join(stock[a:a + draw.randint(3, 60)])
+    texts = {i: " ".join(cut(draw.randrange(3900)) for _ in range(3)) for i in range(150)}
+    assert found(table(spark, texts)) == brute_force(texts, 13)
+
+
 def test_odd_texts(spark, odd_docs, odd_texts, no_docs):
     assert found(odd_docs) == brute_force(odd_texts, 13)
     assert found(no_docs) == {}

@@ -124,11 +124,10 @@ def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
                    hot: list | None = None) -> DataFrame:
     """Equi-join on ``key`` that spreads the left rows of hot keys over ``salts`` tasks.
 
-    Keys holding more than ``share`` of the left rows are joined separately: each of their
-    left rows gets a salt from a hash of ``spread`` (a column unique per row, e.g. a sale id),
-    and the right rows of those keys - few per key - are repeated once per salt, so a key
-    with a third of all rows is worked on by ``salts`` tasks instead of one. Other keys join
-    normally. ``hot`` may be given (e.g. found on a cheaper frame); otherwise it is measured
+    Left rows whose key holds more than ``share`` of them get a salt from a hash of ``spread`` (a
+    column unique per row, e.g. a sale id), and the right rows of those keys - few per key - are
+    repeated once per salt, so a key with a third of all rows is worked on by ``salts`` tasks
+    instead of one. ``hot`` may be given (e.g. found on a cheaper frame); otherwise it is measured
     on ``left``. The result equals ``left.join(right, key, how)`` for inner, left and left anti-joins.
     """
     if how not in ("inner", "left", "left_anti"):
@@ -138,8 +137,7 @@ def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
         return left.join(right, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     spread_col = F.col(spread) if spread else F.monotonically_increasing_id()
-    left_hot = left.filter(is_hot).withColumn("_salt", F.pmod(F.xxhash64(spread_col), F.lit(salts)))
-    right_hot = right.filter(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot_part = left_hot.join(right_hot, [key, "_salt"], how).drop("_salt")
-    cold_part = left.filter(~is_hot).join(right.filter(~is_hot), key, how)
-    return cold_part.unionByName(hot_part)
+    salted = left.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(spread_col), F.lit(salts)).cast("int")).otherwise(0))
+    repeated = right.withColumn("_salt", F.explode(
+        F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

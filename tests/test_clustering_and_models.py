@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.operators.cluster import kmeans, kmeans_sweep
+from assayer.operators.cluster import CellSummary, fixed_points, kmeans, kmeans_sweep
 from assayer.plans import modelling
 from assayer.plans.strict import prepare_strict
 from assayer.runtime import materialize
@@ -127,6 +127,26 @@ def test_kmeans_takes_the_same_path_for_many_distinct_values(spark):
         check_fixed_point(points[:, :len(features)], np.array(fit.centers), fit.sizes, fit.sse)
 
 
+@pytest.mark.parametrize("most_cells", [200_000, 5000])
+def test_later_steps_read_only_the_rows_near_borders(spark, most_cells):
+    """Crossed cells are split, or, where the summary would grow too large, read again as they are."""
+    draw = np.random.default_rng(4)
+    points = np.vstack([draw.normal(0, 1, (60_000, 2)), draw.exponential(6, (60_000, 2))])
+    df = spark.createDataFrame(pd.DataFrame(points, columns=["a", "b"]))
+    summary = CellSummary.of(df, ["a", "b"])
+    for k, centers in fixed_points(summary, [3, 5] if most_cells > 5000 else [3], most_cells=most_cells).items():
+        nearest = ((points[:, None, :] - np.array(centers)) ** 2).sum(2).argmin(1)
+        assert np.array(centers) == pytest.approx(np.array([points[nearest == j].mean(0) for j in range(k)]), rel=1e-9)
+    assert summary.reread and max(summary.reread) < len(points) / 2
+
+
+def test_one_sort_serves_all_k_of_one_feature(spark):
+    draw = np.random.default_rng(6)
+    summary = CellSummary.of(spark.createDataFrame(pd.DataFrame({"a": draw.lognormal(3, 1, 100_000)})), ["a"])
+    assert len(fixed_points(summary, list(range(2, 12)))) == 10
+    assert sum(summary.reread) < 100_000
+
+
 def test_splits_of_both_recipes_add_up(spark, sf001):
     from assayer.plans.imputed import prepare_imputed, split_sizes
 

@@ -9,10 +9,12 @@ one machine may leave it unset; the SQL warehouse folder then takes its place.
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 from functools import reduce
 
+from pyarrow import fs
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,21 +89,25 @@ def broadcast_if_small(dims: dict[str, DataFrame], max_bytes: int = 16 << 20) ->
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, p
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def arrow_filesystem(location: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a folder URI or absolute path, and the path within it, for use in tasks."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p))
+    store, p = _fs_and_path(spark, path)
+    return bool(store.exists(p))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
+    store, p = _fs_and_path(spark, path)
+    if not store.exists(p):
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+    return sorted(st.getPath().getName() for st in store.listStatus(p) if st.isDirectory())
 
 
 def new_run_name() -> str:

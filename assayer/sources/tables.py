@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from assayer.runtime import arrow_filesystem
 from assayer.sources.schemas import (
     LOOKUPS,
     PREDICTIONS_SCHEMA,
@@ -35,17 +39,25 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def validate_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Compare every file's own schema with the declared one; a file that lacks a column is an error too."""
-    want = {(f.name, f.dataType.simpleString()) for f in schema.fields}
+    """Compare every file's own schema with the declared one; a file that lacks a column is an error too.
 
-    def own_schema(file: str) -> set[tuple[str, str]]:
-        return {(f.name, f.dataType.simpleString()) for f in spark.read.parquet(file).schema.fields}
+    Tasks read the files' footers, so a folder of many thousand files is checked in one Spark job.
+    """
+    want = {(f.name, f.dataType.simpleString()) for f in schema.fields}
 
-    files = spark.read.parquet(path).inputFiles()
-    with ThreadPoolExecutor(16) as readers:
-        for file, got in zip(files, readers.map(own_schema, files)):
-            if got != want:
-                raise SchemaMismatchError(f"{file}: missing or retyped {sorted(want - got)}; unexpected {sorted(got - want)}")
+    def mismatches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch["file"].to_pylist():
+                store, place = arrow_filesystem(file)
+                own = from_arrow_schema(pq.read_schema(place, filesystem=store))
+                got = {(f.name, f.dataType.simpleString()) for f in own.fields}
+                if got != want:
+                    yield pa.RecordBatch.from_pylist([{"problem": f"{file}: missing or retyped {sorted(want - got)}; unexpected {sorted(got - want)}"}])
+
+    files = spark.createDataFrame([(file,) for file in spark.read.parquet(path).inputFiles()], "file string")
+    found = files.repartition(spark.sparkContext.defaultParallelism).mapInArrow(mismatches, "problem string").agg(F.min("problem")).first()[0]
+    if found:
+        raise SchemaMismatchError(found)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, *, validate: bool = False,

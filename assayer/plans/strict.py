@@ -67,14 +67,18 @@ def derive_strict_features(df: DataFrame) -> DataFrame:
                                 "regionidzip": code_as_text("regionidzip")}).select(*OUTPUT_COLUMNS)
 
 
+def earliest_sales(extract: DataFrame) -> DataFrame:
+    """Step 2: the one sale of each parcel that the recipe keeps."""
+    return one_per_key(extract, "parcelid", earliest_first(sale_id="sale_id") + [F.col("property_id").asc()])
+
+
 def prepare_strict_from(extract: DataFrame, *, sparse_limit: float = 0.3, k: float = 3.0) -> DataFrame:
     """Run the strict recipe on the single-family sales extract."""
     kept = drop_sparse_columns(extract, sparse_limit)
     lost = [c for c in SOURCE_COLUMNS if c not in kept.columns]
     if lost:
         raise ValueError(f"columns needed by the output are too sparse: {lost}")
-    one = one_per_key(kept, "parcelid",
-                      earliest_first(sale_id="sale_id") + [F.col("property_id").asc()])
+    one = earliest_sales(kept)
     complete = drop_incomplete(one, [c for c in one.columns if c not in NOT_REQUIRED])
     # The fences need several passes over these rows: cut the lineage once.
     rows = materialize(derive_strict_features(complete))

@@ -73,12 +73,12 @@ def rendered_turn(role: Column, text: Column) -> Column:
     return F.concat(F.lit("<|im_start|>"), plain(role), F.lit("\n"), plain(text), F.lit("<|im_end|>\n"))
 
 
-def training_chats(conversations: DataFrame) -> DataFrame:
+def training_chats(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """The longest logs of all chats, rendered.
 
     Reads ``conv_id``, ``turn``, ``role`` and ``text`` and ignores other columns. Returns ``conv_id``,
     ``part``, ``turns``, ``logs`` (how many equal logs it stands for) and ``text``. A conversation of more
-    than ``PART_TURNS`` turns comes in several parts, numbered from 0, whose texts follow each other.
+    than ``part_turns`` turns comes in several parts, numbered from 0, whose texts follow each other.
     Null roles and texts render as empty ones. Turns with equal numbers are ordered by role and text;
     a null number comes first. Turns with a null ``conv_id`` belong to no chat and are left out. An
     empty table gives an empty result.
@@ -86,7 +86,7 @@ def training_chats(conversations: DataFrame) -> DataFrame:
     ordered = ordered_turns(conversations.where("conv_id is not null"))
     kept = stretches(ordered).join(maximal(stored(prefix_hashes(ordered), "chat-hashes")), "conv_id")
     turns = (ordered.join(kept, ["conv_id", "task"]).withColumn("place", F.col("at") + F.col("shift"))
-             .withColumn("part", F.floor((F.col("place") - 1) / PART_TURNS).cast("int")))
+             .withColumn("part", F.floor((F.col("place") - 1) / part_turns).cast("int")))
     said = F.array_sort(F.collect_list(F.struct("place", rendered_turn(F.col("role"), F.col("text")).alias("said"))))
     return turns.groupBy("conv_id", "part").agg(F.max("turns").alias("turns"), F.max("logs").alias("logs"),
                                                 F.array_join(said["said"], "").alias("text"))

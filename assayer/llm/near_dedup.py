@@ -10,8 +10,9 @@ exceeds the distance with a probability below ``miss_rate``.
 Documents that meet are then compared on their full shingle sets. Within a key this is a
 search from document to document that leaves out those already reached, so a dense group of
 thousands of near copies takes few comparisons and gives one link per document. Keys with the
-same members are compared once, and a key with more shingles than fit one task is compared
-block by block.
+same members are compared once. The members of a key with more shingles than fit one task are dealt
+over blocks, and each block meets a few representatives of the key first. Members linked to the same
+representative need no further comparison with each other, so only the others go to every block.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.llm import words
@@ -31,7 +32,6 @@ from assayer.operators.relational import split_hot_join
 
 CHUNK = 6
 SLICE_BYTES = 4 << 20
-HASH_BYTES = 6
 FILTER_BITS = 1 << 27
 
 
@@ -88,16 +88,14 @@ def _describe(width: int, symbols: int):
 
 
 def _sets(width: int):
-    """Arrow function: id and sorted distinct shingle hashes (``HASH_BYTES`` each) per text."""
+    """Arrow function: id and sorted distinct 64-bit shingle hashes per text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = words.filled(batch.column(1))
             for part in words.slices(texts, SLICE_BYTES):
                 hashes, offsets = words.shingle_hashes(texts[part], width)
-                hashes >>= np.uint64(64 - 8 * HASH_BYTES)
-                packed = [np.unique(hashes[a:b]).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-                          for a, b in zip(offsets[:-1], offsets[1:])]
+                packed = [np.unique(hashes[a:b]).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.array(packed, pa.binary())],
                                                  names=["id", "shingles"])
 
@@ -134,20 +132,75 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return links
 
 
+def _links_of(group: pa.Table, percent: int) -> list[tuple[int, int]]:
+    return links_within(group["id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()], percent)
+
+
 def _compare(percent: int):
     def run(group: pa.Table) -> pa.Table:
-        sets = []
-        for packed in group["shingles"].to_pylist():
-            wide = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
-            wide[:, :HASH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
-            sets.append(wide.view(np.uint64).ravel())
-        links = links_within(group["id"].to_numpy(), sets, percent)
+        links = _links_of(group, percent)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()),
                          "b": pa.array([x for _, x in links], pa.int64())})
 
     return run
 
 
+def _meet_heads(percent: int):
+    """Arrow function: for each member of a block its smallest link and the first representative it reaches, else -1."""
+
+    def run(group: pa.Table) -> pa.Table:
+        ids, heads = group["id"].to_pylist(), group["head"].to_pylist()
+        lowest = dict(_links_of(group, percent))
+        reached: dict[int, int] = {}
+        for id_, head in zip(ids, heads):
+            if head >= 0:
+                root = lowest.get(id_, id_)
+                reached[root] = min(head, reached.get(root, head))
+        own = [row for row, head in enumerate(heads) if head < 0]
+        roots = [lowest.get(ids[row], ids[row]) for row in own]
+        return pa.table({"key": group["key"].take(pa.array(own, pa.int64())), "id": pa.array([ids[row] for row in own], pa.int64()),
+                         "root": pa.array(roots, pa.int64()), "head": pa.array([reached.get(root, -1) for root in roots], pa.int32())})
+
+    return run
+
+
+def _dealt(key: str, blocks: str, seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), key), blocks).cast("int")
+
+
+def divided(large: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links found through representatives, and the groups that are still to be compared.
+
+    ``large`` has a row for each member (``id``) of a ``key`` that takes more than one block (``blocks``). Groups
+    are rows of ``id``, ``key``, ``block_a`` and ``block_b``. Members that reach the representative which
+    most of the key reach are in one group per chunk of the others, and the others in every group.
+    """
+    ranked = F.xxhash64("id")
+    heads = (large.groupBy("key", "blocks").agg(F.array_distinct(F.array(
+        F.min("id"), F.max("id"), F.min_by("id", ranked), F.max_by("id", ranked))).alias("ids"))
+        .select("key", F.posexplode("ids").alias("head", "id"), "blocks")
+        .select("id", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "head"))
+    own = large.select("id", "key", _dealt("id", "blocks", 0).alias("block"), F.lit(-1).alias("head"))
+    met = stored(own.union(heads).join(sets, "id").groupBy("key", "block").applyInArrow(_meet_heads(percent), "key long, id long, root long, head int"),
+                 "near-heads")
+    most = F.max_by(F.when(F.col("head") >= 0, F.col("head")), F.when(F.col("head") >= 0, F.col("n")))
+    main = (met.groupBy("key", "head").agg(F.count("*").alias("n")).groupBy("key")
+            .agg(F.coalesce(most, F.lit(0)).alias("main"), F.sum("n").alias("n"), F.coalesce(F.max(F.when(F.col("head") >= 0, F.col("n"))), F.lit(0)).alias("settled"))
+            .join(large.select("key", "blocks").distinct(), "key")
+            .select("key", "main", "blocks", F.ceil(F.col("blocks") * (F.col("n") - F.col("settled")) / F.col("n")).cast("int").alias("chunks"))
+            .where("chunks > 0"))
+    rows = (split_hot_join(met, main, "key", spread="id").withColumn("block", _dealt("id", "blocks", 0))
+            .withColumn("chunk", _dealt("id", "chunks", 1)))
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    place = lambda a, b: F.struct(a.alias("block_a"), b.alias("block_b"))
+    with_others = F.filter(F.transform(upto("chunks"), lambda c: place(-1 - F.least("chunk", c), F.greatest("chunk", c))),
+                           lambda p: p["block_a"] + p["block_b"] != -1)
+    places = F.when(F.col("head") == F.col("main"), F.transform(upto("chunks"), lambda c: place(F.col("block"), c))).otherwise(
+        F.concat(F.transform(upto("blocks"), lambda b: place(b, F.col("chunk"))), with_others))
+    return (met.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")),
+            rows.select("id", "key", F.explode(places).alias("place")).select("id", "key", "place.*"))
+
+
 def _marked(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """``rows`` with a column ``likely``: false only where ``key`` is not in ``wanted`` (column ``id``).
 
@@ -200,16 +253,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     hot = [row["key"] for row in chosen.where(F.col("members") > max(1, total // 100)).select("key").collect()]
     likely = _marked(keyed.select("id", "key"), "key", chosen.select(F.col("key").alias("id"))).where("likely")
     members = (split_hot_join(likely.select("id", "key"), chosen.select("key", "shingles"), "key", spread="id", hot=hot)
-               .select("id", "key", F.ceil(F.col("shingles") / task_shingles).cast("int").alias("blocks"))
-               .withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("id", "key", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b")))
+               .select("id", "key", F.ceil(F.col("shingles") / task_shingles).cast("int").alias("blocks")))
     members = stored(members, "near-members")
     wanted = members.select("id").distinct()
     sets = (_marked(source, "id", wanted).where("likely").select("id", "text").mapInArrow(_sets(shingle_words), "id long, shingles binary")
             .join(wanted, "id", "left_semi").groupBy("id").agg(F.min("shingles").alias("shingles")))
-    links = (members.join(sets, "id").groupBy("key", "block_a", "block_b")
+    groups = members.where("blocks = 1").select("id", "key", F.lit(0).alias("block_a"), F.lit(0).alias("block_b"))
+    large, found = members.where("blocks > 1"), None
+    if not large.isEmpty():
+        sets = stored(sets, "near-sets")
+        found, more = divided(large, sets, percent)
+        groups = groups.union(more)
+    links = (groups.join(sets, "id").groupBy("key", "block_a", "block_b")
              .applyInArrow(_compare(percent), "a long, b long"))
+    links = links.union(found) if found is not None else links
     joined = connected_components(links)
     class_of = (classes.join(joined, F.col("id") == F.col("node"), "left")
                 .select(*same, F.coalesce("component", "id").alias("found")))

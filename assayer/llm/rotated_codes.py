@@ -6,8 +6,8 @@ inner product with a query is estimated without bias, and its error has a bound
 high probability. In every block of vectors, those whose upper bound reaches the best scores found so far
 are compared exactly, in double precision, on the original vectors.
 
-The index holds all vectors, in blocks of bounded size. Blocks of queries meet blocks of the
-index, each pair in a task's memory alone, and send on only their nearest few.
+The index holds all vectors in blocks, and parts of a bounded number of blocks. A part goes to one task,
+which loads it once; all queries then stream past it and send on only their nearest few.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ BLOCK_BYTES = 1 << 21
 QUERY_BYTES = 1 << 17
 BOUND = 1.9  # width of the error bound in deviations; few estimates in a hundred exceed it
 PAIRS_AT_ONCE = 1 << 16
+PART_BLOCKS = 32
 
 
 @lru_cache(maxsize=4)
@@ -101,16 +102,27 @@ def _blocks(with_codes: bool):
 
 
 def _search(size: int, k: int):
-    """Arrow function: nearest few of each pair of a query block and an index block."""
+    """Arrow function: nearest few of each query in each part of the index.
+
+    The rows of a part come together, the blocks of its vectors first and then those of the queries.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, blocks = None, []
         for batch in batches:
-            for row in range(len(batch)):
-                read = lambda name, kind: np.frombuffer(batch[name][row].as_buffer(), kind)
-                found = nearest(read("query_ids", np.int64), read("queries", np.float64).reshape(-1, size),
-                                read("ids", np.int64), read("vectors", np.float64).reshape(-1, size),
-                                read("bits", np.uint8).reshape(-1, (size + 7) // 8), read("along", np.float64), k)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
+            for row, (own, asks) in enumerate(zip(batch["part"].to_pylist(), batch["asks"].to_pylist())):
+                if own != part:
+                    part, blocks = own, []
+                read = lambda name, kind: np.frombuffer(batch[name][row].as_py(), kind)
+                ids, vectors = read("ids", np.int64), read("vectors", np.float64).reshape(-1, size)
+                if not asks:
+                    blocks.append((ids, vectors, read("bits", np.uint8).reshape(-1, (size + 7) // 8), read("along", np.float64)))
+                    continue
+                found = [nearest(ids, vectors, *block, k) for block in blocks]
+                query, vector, score = (np.concatenate([x[i] for x in found]) for i in range(3))
+                order = np.lexsort((vector, -score, query))
+                order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+                yield pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (query, vector, score)], names=["query_id", "vec_id", "score"])
 
     return run
 
@@ -133,15 +145,15 @@ def search(embeddings: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     size = sizes["size"] if sizes else 1
     rows = rows.where(F.size("vector") == size)
     shape = "ids binary, vectors binary, bits binary, along binary"
-    index = stored(rows.mapInArrow(_blocks(True), shape), "vector-index").withColumn("block", F.monotonically_increasing_id())
+    index = stored(rows.mapInArrow(_blocks(True), shape), "vector-index")
     asked = rows.withColumnRenamed("id", "vec_id").where(is_query).withColumnRenamed("vec_id", "id")
     asked = stored(asked.mapInArrow(_blocks(False), shape), "vector-queries")
-    # Every block of queries goes to each part of the index, and a part is at most 64 blocks.
     blocks = max(1, index.count())
-    parts = max(min(blocks, 32), -(-blocks // 64))
-    asked = asked.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    met = index.withColumn("part", F.pmod(F.xxhash64("block"), F.lit(parts)).cast("int")).join(asked, "part").drop("part", "block")
+    parts = max(min(blocks, 32), -(-blocks // PART_BLOCKS))
+    numbered = index.withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts)).cast("int"))
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    met = (numbered.withColumn("asks", F.lit(False)).unionByName(asked.withColumn("asks", F.lit(True)))
+           .repartition(parts, "part").sortWithinPartitions("part", "asks"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (met.mapInArrow(_search(size, k), "query_id long, vec_id long, score double")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -6,7 +6,7 @@ the character sequences of random strings, the other those of ordinary words and
 long string is reported when it is much more likely under the first (log-likelihood ratio).
 
 The models learn from the corpus itself: the values that the patterns capture are labelled
-random, all other long words ordinary.
+random; all other long strings, with their digits, dashes and slashes, are ordinary.
 """
 
 from __future__ import annotations
@@ -100,12 +100,18 @@ def _searched(texts: pa.Array) -> Iterator[tuple[int, str, list[re.Match], list[
         yield row, text, _assigned(text) if named[row] else [], list(zip(before[own].tolist(), before[own_ends].tolist()))
 
 
-def found_in(text: str, assigned: list[re.Match], long: list[tuple[int, int]], model: StringModel) -> list[tuple[str, int, int]]:
-    """All secrets of a text as (kind, start, end), in order of start and kind."""
-    spans = [("assign", *m.span()) for m in assigned]
+def _announced(text: str, long: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
+    """Access key ids and hexadecimal strings within the long strings of a text."""
+    spans = []
     for start, end in long:
         spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text, start, end) if m.end() - m.start() >= 16]
         spans += [("hex", *m.span()) for m in HEX.finditer(text, start, end) if m.end() - m.start() >= 32]
+    return spans
+
+
+def found_in(text: str, assigned: list[re.Match], long: list[tuple[int, int]], model: StringModel) -> list[tuple[str, int, int]]:
+    """All secrets of a text as (kind, start, end), in order of start and kind."""
+    spans = [("assign", *m.span()) for m in assigned] + _announced(text, long)
     known = list(spans)
     spans += [("random", start, end) for start, end in long
               if not any(a < end and start < b for _, a, b in known) and model.is_random(text[start:end])]
@@ -137,17 +143,18 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = words.filled(batch.column(0))
         for part in words.slices(texts, SLICE_BYTES):
-            random, taken = [], {}
+            random, without = [], {}
             for row, text, assigned, long in _searched(texts[part]):
-                random += [m[2] for m in assigned]
-                random += [x for a, b in long for x in ACCESS_KEY.findall(text, a, b) if len(x) >= 16]
-                random += [x for a, b in long for x in HEX.findall(text, a, b) if len(x) >= 32]
-            known = set(random)
-            data, offsets = words.buffers(texts[part])
+                if spans := [("assign", *m.span(2)) for m in assigned] + _announced(text, long):
+                    random += [text[a:b] for _, a, b in spans]
+                    without[row] = masked(text, sorted(spans, key=lambda span: span[1]))
+            keep = np.ones(len(texts[part]), bool)
+            keep[list(without)] = False
+            rest = pa.concat_arrays([texts[part].filter(pa.array(keep)), pa.array(list(without.values()), pa.string())])
+            data, offsets = words.buffers(rest)
             raw = data.tobytes()
-            ordinary = [raw[a:b].decode() for a, b in zip(*_runs(data, offsets, ORDINARY))]
             totals[True] += _pairs(random)
-            totals[False] += _pairs([x for x in ordinary if x.isalpha() or "_" in x and x not in known])
+            totals[False] += _pairs([raw[a:b].decode() for a, b in zip(*_runs(data, offsets, ORDINARY))])
     for is_random, counts in totals.items():
         if not isinstance(counts, int):
             before, after = np.nonzero(counts)

@@ -27,7 +27,7 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
 
 def filesystem(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder URI or absolute path, and the path within it."""
-    return fs.FileSystem.from_uri(location)
+    return runtime.arrow_filesystem(location)
 
 
 def sampled(rows: DataFrame, key: str, about: int) -> DataFrame:

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayer.llm.store import stored
+from assayer.operators.relational import hot_keys, split_hot_join
+
 
 def host_of(url: Column) -> Column:
     """Lower-case host of a URL, without user, port or trailing dot; empty if it has none."""
@@ -55,9 +58,14 @@ def judged(captures: DataFrame, events: DataFrame) -> DataFrame:
     without a host or time match nothing. Repeated captures count once. Extra columns are ignored.
     """
     captures = captures.select("page_id", "url", "fetched_at")
-    covered = captures.select("page_id", "fetched_at", F.explode_outer(patterns_of(F.col("url"))).alias("covers"))
-    valid = intervals(events)
-    active = ((F.col("covers") == F.col("pattern")) & (F.col("fetched_at") >= F.col("valid_from"))
-              & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))))
-    return (covered.join(valid, active, "left").groupBy("page_id", "fetched_at")
+    covered = captures.select("page_id", "fetched_at", F.explode(patterns_of(F.col("url"))).alias("pattern"))
+    valid = stored(intervals(events), "list-intervals")
+    # A top-level domain can cover most captures. Such patterns are left out if on no list, else split.
+    hot = hot_keys(covered, "pattern", 0.01)
+    listed = {row["pattern"] for row in valid.where(F.col("pattern").isin(hot)).select("pattern").distinct().collect()} if hot else set()
+    if unlisted := [pattern for pattern in hot if pattern not in listed]:
+        covered = covered.where(~F.col("pattern").isin(unlisted))
+    active = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
+    met = split_hot_join(covered, valid, "pattern", spread="page_id", hot=sorted(listed)).where(active).select("page_id", "fetched_at", "list")
+    return (met.union(captures.select("page_id", "fetched_at", F.lit(None).cast("string"))).groupBy("page_id", "fetched_at")
             .agg(F.array_sort(F.collect_set("list")).alias("lists")).withColumn("blocked", F.size("lists") > 0))

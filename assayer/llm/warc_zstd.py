@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.llm.store import filesystem, new_folder, sampled, stored
+from assayer.operators.relational import split_hot_join
 
 DICTIONARY_FRAME = 0x184D2A5D
 ZSTD_FRAME = b"\x28\xb5\x2f\xfd"
@@ -131,10 +132,15 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"),
                         F.sha1(payload).alias("digest"), F.octet_length(payload).cast("long").alias("length"))
-    shared = (rows.where(F.col("length") >= LEAST_SHARED).groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
+    shared = stored(rows.where(F.col("length") >= LEAST_SHARED).groupBy(F.col("digest").alias("content"))
+                    .agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1"), "archive-shared")
+    total = shared.agg(F.sum("n")).first()[0] or 0
+    hot = [row["content"] for row in shared.where(F.col("n") > max(1, total // 100)).select("content").collect()]
+    # Short pages refer to none. Keys of their own spread them, and pages with very many copies are split.
+    content = F.when(F.col("length") >= LEAST_SHARED, F.col("digest")).otherwise(F.concat(F.lit("short "), F.xxhash64("page_id").cast("string")))
     refers_to = F.when(F.col("holder") != F.col("page_id"), F.col("holder"))
-    rows = (rows.join(shared, "digest", "left").withColumn("refers_to", refers_to).drop("holder")
+    rows = (split_hot_join(rows.withColumn("content", content), shared.drop("n"), "content", "left", spread="page_id", hot=hot)
+            .withColumn("refers_to", refers_to).drop("holder", "content")
             .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload"))))
     return stored(rows.mapInArrow(_write(folder, trained_dictionary(pages), date), "file string, records long"), "archive-files")
 

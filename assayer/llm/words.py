@@ -17,6 +17,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 CHUNK_BYTES = 1 << 20
+LONG_BYTES = 8 << 20
 _GAP = re.compile(rb"[ \t-\r]")
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -77,6 +78,38 @@ def _position_factors(count: int) -> np.ndarray:
     return _factors
 
 
+def _long_hashes(data: np.ndarray, lower: bool) -> np.ndarray:
+    """Word hashes of one long text, taken range by range; a word that crosses a border is summed up over both."""
+    sums, open_bytes = [], 0  # bytes so far of the word that reaches the border
+    for start in range(0, len(data), CHUNK_BYTES):
+        part = data[start:start + CHUNK_BYTES]
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], ~SPACE[part], [False]]).astype(np.int8)))
+        first, last = edges[::2], edges[1::2]
+        if not len(first):
+            open_bytes = 0
+            continue
+        lengths = last - first
+        goes_on = open_bytes > 0 and first[0] == 0
+        position = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        values = (LOWER[part] if lower else part)[~SPACE[part]].astype(np.uint64) + np.uint64(1)
+        values *= _factors_from(position, open_bytes if goes_on else 0, int(lengths[0]))
+        found = np.add.reduceat(values, np.cumsum(lengths) - lengths)
+        if goes_on:
+            sums[-1][-1:] += found[:1]
+            found = found[1:]
+        if len(found):
+            sums.append(found)
+        open_bytes = 0 if last[-1] < len(part) else int(lengths[-1]) + (open_bytes if goes_on and len(lengths) == 1 else 0)
+    return mixed(np.concatenate(sums)) if sums else np.empty(0, np.uint64)
+
+
+def _factors_from(position: np.ndarray, shift: int, first: int) -> np.ndarray:
+    """Factors of the bytes at ``position`` of their words; the first word's ``first`` bytes start at ``shift``."""
+    position = position.astype(np.uint64)
+    position[:first] += np.uint64(shift)
+    return mixed((position + np.uint64(1)) * _MIX) | np.uint64(1)
+
+
 def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, in order, and the n + 1 offsets of the texts' words.
 
@@ -85,6 +118,9 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     data, offsets = buffers(texts)
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    if len(texts) == 1 and len(data) > LONG_BYTES:
+        hashes = _long_hashes(data, lower)
+        return hashes, np.array([0, len(hashes)])
     inside = ~SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]

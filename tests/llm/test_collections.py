@@ -54,6 +54,17 @@ def test_near_duplicates_equal_all_pairs(spark, odd_texts, width, percent, room)
         assert r.n_shingles == len(plain_sets(texts[r.doc_id], width)) and r.kept == (r.doc_id == r.component_id)
 
 
+@pytest.mark.parametrize("copies", [300, 900])
+def test_large_groups_of_near_copies_are_compared_in_proportion(spark, copies):
+    """Near copies of one text with different edits, and some texts that are like no other."""
+    base = prose(100, 5)
+    texts = {i: edited(base, 1, i) if i % 50 else prose(100, i) for i in range(copies)}
+    sets = spark.createDataFrame([(i, np.array(sorted({hash(x) for x in plain_sets(t, 3)})).tobytes()) for i, t in texts.items()], "id long, shingles binary")
+    links, groups = near_dedup.divided(sets.selectExpr("id", "7L as key", f"{copies // 30} as blocks"), sets, 85)
+    assert links.count() >= 0.9 * copies
+    assert groups.count() < 2.5 * copies
+
+
 def test_near_duplicates_of_odd_tables(spark, no_docs):
     assert near_dedup.near_duplicates(no_docs).collect() == []
     docs = table(spark, {1: "a b c d e f", 2: "A B C D E F", 3: None})
@@ -158,6 +169,42 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
     assert {r.blocked for r in url_lists.judged(captures, events.limit(0)).collect()} == {False}
 
 
+def test_lists_judge_like_a_plain_loop(spark):
+    """Random captures and list changes, a third of all on one host; compared with a plain version."""
+    draw = random.Random(4)
+    day = lambda: datetime(2024, 1, draw.randint(1, 28), draw.randint(0, 3))
+    hosts = ["a.com", "x.a.com", "b.com", "c.org", "y.x.a.com"]
+    patterns = hosts + ["com", "a.com/p", "a.com/p/q", "b.com/p"]
+    events = [(draw.choice(["one", "two"]), draw.choice(patterns), day(), draw.random() < 0.5) for _ in range(60)]
+    captures = [(i, f"http://{draw.choice(hosts) if i % 3 else 'a.com'}/{draw.choice(['', 'p', 'p/q', 'p/q/r', 'r/p'])}", day()) for i in range(600)]
+
+    def lists(url: str, at: datetime) -> list[str]:
+        host, _, path = url.removeprefix("http://").partition("/")
+        found = set()
+        for name, pattern in {event[:2] for event in events}:
+            owner, _, below = pattern.partition("/")
+            covers = (host + "/" + path + "/").startswith(pattern + "/") if below else host == owner or host.endswith("." + owner)
+            state = max(((changed, listed) for n, p, changed, listed in events if (n, p) == (name, pattern) and changed <= at), default=(None, False))
+            if covers and state[1]:
+                found.add(name)
+        return sorted(found)
+
+    found = url_lists.judged(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+                             spark.createDataFrame(events, "list string, pattern string, changed_at timestamp, listed boolean"))
+    assert {r.page_id: r.lists for r in found.collect()} == {i: lists(url, at) for i, url, at in captures}
+
+
+def test_chats_collapse_like_a_plain_loop(spark):
+    """Random short chats, made up for the test, many of which begin others or equal them."""
+    draw = random.Random(6)
+    chats = {i: [(draw.choice(["user", "assistant"]), draw.choice("ab")) for _ in range(draw.randint(1, 6))] for i in range(250)}
+    rows = [(i, n, *turn) for i, turns in chats.items() for n, turn in enumerate(turns)]
+    found = chat_snapshots.training_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)).collect()
+    kept = {i: sum(other == own for other in chats.values()) for i, own in chats.items()
+            if not any(other[:len(own)] == own and (len(other) > len(own) or j < i) for j, other in chats.items())}
+    assert {r.conv_id: r.logs for r in found} == kept
+
+
 @pytest.mark.parametrize("size", [64, 5])
 def test_nearest_vectors_reach_brute_force(spark, size):
     draw = np.random.default_rng(2)

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from assayer.llm import repeated_passages, words
@@ -90,6 +91,20 @@ def test_automaton_holds_exactly_the_passages_added():
     np.testing.assert_array_equal(held, [True, False, False, True, False, False, True, True])
 
 
+@pytest.mark.parametrize("lower", [True, False])
+def test_long_texts_have_the_hashes_of_short_ones(monkeypatch, lower):
+    """A long text is hashed range by range; words of any length cross the borders."""
+    draw = random.Random(2)
+    texts = ["".join(draw.choice(["Ab", "é", "x" * 40, " ", "\n ", " q ", " " * 30]) for _ in range(draw.randint(1, 400))) for _ in range(60)]
+    want = [words.word_hashes(pa.array([text]), lower) for text in texts]
+    monkeypatch.setattr(words, "LONG_BYTES", 0)
+    monkeypatch.setattr(words, "CHUNK_BYTES", 13)
+    for text, (hashes, offsets) in zip(texts, want):
+        found, ends = words.word_hashes(pa.array([text]), lower)
+        np.testing.assert_array_equal(found, hashes)
+        np.testing.assert_array_equal(ends, offsets)
+
+
 def test_chunks_cut_no_word():
     data = b"  one two\n" + b"x" * 30 + b" three "
     parts = [data[a:b] for a, b in words.chunks(data, 8)]

@@ -95,10 +95,10 @@ def test_packing_holds_every_piece_once(odd_docs, no_docs, plain_ids):
 
 
 def test_long_texts_are_packed_by_many_tasks(spark):
-    docs = spark.range(3).selectExpr("id as doc_id", "repeat('word ', 8000000) as text")
-    rows = best_fit.packed_sequences(docs, with_ids=False).groupBy((F.col("sequence_id") / 2**40).cast("int")).agg(F.sum("length"))
+    docs = spark.range(3).selectExpr("id as doc_id", "repeat('word ', 40000) as text")
+    rows = best_fit.packed_sequences(docs, with_ids=False, text_bytes_per_task=320_000).groupBy((F.col("sequence_id") / 2**40).cast("int")).agg(F.sum("length"))
     tokens_of = [r[1] for r in rows.collect()]
-    assert len(tokens_of) == 2 and sum(tokens_of) == 24_000_003 and max(tokens_of) < 13_000_000
+    assert len(tokens_of) == 2 and sum(tokens_of) == 120_003 and max(tokens_of) < 90_000
 
 
 def test_best_fit_takes_the_tightest_open_sequence():

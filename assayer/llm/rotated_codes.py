@@ -118,6 +118,8 @@ def _search(size: int, k: int):
                 if not asks:
                     blocks.append((ids, vectors, read("bits", np.uint8).reshape(-1, (size + 7) // 8), read("along", np.float64)))
                     continue
+                if not blocks:  # no vectors were dealt to this part
+                    continue
                 found = [nearest(ids, vectors, *block, k) for block in blocks]
                 query, vector, score = (np.concatenate([x[i] for x in found]) for i in range(3))
                 order = np.lexsort((vector, -score, query))

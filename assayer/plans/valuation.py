@@ -1,5 +1,5 @@
 """How well homes are valued: the value model over time and with local price levels, and where the
-supplied estimate errs most. All jobs read the strictly cleaned sales."""
+supplied estimate errs most, and what nearby sales say. All jobs read the strictly cleaned sales."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from assayer.functions.dates import valid_date
 from assayer.functions.features import ratio
 from assayer.functions.missing import present_value
 from assayer.operators.evaluate import rmse
+from assayer.operators.nearest import nearest_points
 from assayer.operators.quantiles import exact_quantiles, grouped_exact_quantiles
 from assayer.operators.regression import combined, moments, moments_by, solve
 from assayer.operators.relational import rows_without_match
@@ -134,3 +135,21 @@ def logerror_slices(spark: SparkSession, base: str) -> DataFrame:
             out.append((*pairs, n1, m1, (m1 - m2) / spread if spread else None))
     return spark.createDataFrame(out, "attribute_a string, level_a string, attribute_b string, level_b string, sales long, "
                                       "mean_logerror double, t_statistic double")
+
+
+def comparable_sales(spark: SparkSession, base: str, homes: int = 5) -> DataFrame:
+    """Every single-family record valued by the ``homes`` sold homes nearest to it, its own sale aside.
+
+    The estimate is the median price per square foot of those homes times the record's size, a check on the
+    linear model that an owner can follow. Distances are in the units of the stored coordinates.
+    """
+    sold = strict_rows(spark, base).where("house_size > 0").selectExpr(
+        "parcelid as key", "latitude as y", "longitude as x", "estimated / house_size as value")
+    roll = single_family_properties(spark, base).selectExpr(
+        "id", "parcelid as key", "latitude as y", "longitude as x", "calculatedfinishedsquarefeet as value")
+    prices = F.array_sort("found.value")
+    middle = (F.get(prices, F.floor((F.size(prices) - 1) / 2)) + F.get(prices, F.floor(F.size(prices) / 2))) / 2
+    return nearest_points(roll, sold, homes).select(
+        "id", F.col("key").alias("parcelid"), F.col("found.key").alias("comparables"),
+        F.sqrt(F.get("found.square", F.size("found") - 1)).alias("farthest_distance"),
+        (middle * F.col("value")).alias("comparable_estimate"))

@@ -116,18 +116,16 @@ def outlier_counts(df: DataFrame, columns: list[str], *, k: float = 5.0, z: floa
     """Per column: values beyond the k-IQR fences, beyond z population deviations of the
     mean, and strictly above the p quantile; all 0 for a column with no present value."""
     vals = {c: present_value(F.col(c)) for c in columns}
-    stats = {**{f"m{i}": F.avg(vals[c]) for i, c in enumerate(columns)},
-             **{f"s{i}": F.stddev_pop(vals[c]) for i, c in enumerate(columns)}}
-    q = exact_quantiles(df, columns, [0.25, 0.75, p], extra=stats)
+    q, stats = exact_quantiles(df, columns, [0.25, 0.75, p], extra={"mean": F.avg, "sd": F.stddev_pop})
     aggs = []
-    for i, c in enumerate(columns):
+    for c in columns:
         v = vals[c]
         q1, q3, qp = q[c][0.25], q[c][0.75], q[c][p]
         if q1 is None:
             aggs += [F.lit(0).cast("bigint")] * 3
             continue
         iqr = q3 - q1
-        mean, sd = stats[f"m{i}"], stats[f"s{i}"]
+        mean, sd = stats[c]["mean"], stats[c]["sd"]
         aggs.append(F.count_if((v < F.lit(q1 - k * iqr)) | (v > F.lit(q3 + k * iqr))))
         aggs.append(F.count_if(F.abs(v - F.lit(mean)) > F.lit(z * sd)) if sd else F.lit(0).cast("bigint"))
         aggs.append(F.count_if(v > F.lit(qp)))

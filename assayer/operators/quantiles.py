@@ -6,15 +6,15 @@ statistic is found by bracketing:
 
 1. One pass counts the present values of every column and asks ``percentile_approx`` for
    values just below and just above each wanted probability (rank error ``n / accuracy``).
-2. A second pass counts, for every bracket ``[lo, hi]``, the values below and at its ends,
-   and collects the few values strictly inside it (about ``8 n / accuracy`` of them).
-3. If a bracket is too wide to collect, its interior is bracketed again with a finer
-   ``percentile_approx`` restricted to the interior, and so on; every check is exact, so a
-   miss of the approximate step only costs another pass, never a wrong answer.
+2. A second pass counts the values between and at these borders. Inside narrow brackets it
+   counts each distinct value (about ``8 n / accuracy`` of them), which settles the ranks there.
+3. A wider bracket is bracketed again with a finer ``percentile_approx`` restricted to it, and
+   so on; every count is exact, so a miss of the approximate step only costs another pass,
+   never a wrong answer.
 
-All columns and probabilities share each pass (one ``agg`` per pass), so the number of jobs
-does not grow with the column count. Only the brackets' counts and interiors reach the
-driver, bounded by ``max_collect`` values per bracket.
+Each pass turns a row into one row per column and groups by column, so the expressions stay as
+small for a hundred columns as for one, and the partial results of a task are a few rows. Only
+counts and the insides of narrow brackets reach the driver, about ``max_collect`` values each.
 
 With ``n`` present values sorted as v0..v(n-1), the p quantile is
 ``v(floor h) + (h - floor h) * (v(ceil h) - v(floor h))`` where ``h = p (n - 1)``.
@@ -23,7 +23,8 @@ With ``n`` present values sorted as v0..v(n-1), the p quantile is
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,194 +35,157 @@ from assayer.runtime import materialize
 QuantileResult = dict[str, dict[float, float | None]]
 
 
-@dataclass
-class _Order:
-    """State of the search for one order statistic (0-based rank ``r``) of one column."""
+def _values(df: DataFrame, columns: list[Column], wanted: set[int]) -> DataFrame:
+    """One row per present value ``v`` of the wanted columns, with the column's number ``k``."""
+    pairs = F.array(*[F.struct(F.lit(k).alias("k"), value.alias("v")) for k, value in enumerate(columns) if k in wanted])
+    return df.select(F.inline(pairs)).where("v is not null")
 
-    key: str
-    r: int
-    lo: float | None = None  # candidate value; None means unbounded below
-    hi: float | None = None  # candidate value; None means unbounded above
-    phase: str = "count"  # "count" or "approx"
-    collect: bool = False
-    # interior of the open interval (lo, hi) while in the "approx" phase
-    m: int = 0
-    j: int = 0
-    value: float | None = None
-    done: bool = False
-    tried: list = field(default_factory=list)
 
+def _constants(values: list, kind: str) -> Column:
+    """A constant array, written as one text so that a long one keeps the plan small."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
 
-def _columns(df: DataFrame, columns) -> dict[str, Column]:
-    if isinstance(columns, dict):
-        return {k: present_value(v) for k, v in columns.items()}
-    return {c: present_value(F.col(c)) for c in columns}
 
+def _with_slots(values: DataFrame, borders: list[list[float]]) -> DataFrame:
+    """Adds ``slot``: 2 j + 1 for a value equal to border j of its column, 2 j for one between borders j - 1 and j."""
+    slot = F.lit(0)
+    for j in range(max(map(len, borders))):
+        # No value reaches NaN, which stands for a border that the column lacks.
+        border = F.get(_constants([own[j] if j < len(own) else math.nan for own in borders], "double"), F.col("k"))
+        slot = slot + (F.col("v") > border).cast("int") + (F.col("v") >= border).cast("int")
+    return values.select("k", "v", slot.alias("slot"))
 
-def _interior(e: Column, lo: float | None, hi: float | None) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (e > F.lit(lo))
-    if hi is not None:
-        cond = cond & (e < F.lit(hi))
-    return cond
+
+def _is_in(slots: set[tuple[int, int]], borders: list[list[float]]) -> Column:
+    """Whether a row's column and slot are among ``slots``."""
+    width = 2 * max(map(len, borders)) + 1
+    flags = _constants([(k, slot) in slots for k in range(len(borders)) for slot in range(width)], "boolean")
+    return F.get(flags, F.col("k") * width + F.col("slot"))
+
+
+def _order_statistics(df: DataFrame, columns: list[Column], brackets: dict[tuple[int, int], tuple],
+                      refine_accuracy: int, max_collect: int) -> dict[tuple[int, int], float]:
+    """The value at each 0-based rank, by (column number, rank).
+
+    ``brackets`` gives for each of them a lower and an upper border (None: open) between which it is
+    expected, and whether few enough values lie between them to be counted one by one.
+    """
+    found: dict[tuple[int, int], float] = {}
+    margin = 3.0 / refine_accuracy
+    while brackets:
+        borders = [sorted({b for (k, _), (lo, hi, _) in brackets.items() if k == column for b in (lo, hi) if b is not None})
+                   for column in range(len(columns))]
+        narrow = set()
+        for (k, _), (lo, hi, few) in brackets.items():
+            if few:
+                start = 0 if lo is None else 2 * borders[k].index(lo) + 2
+                end = 2 * (len(borders[k]) if hi is None else borders[k].index(hi))
+                narrow |= {(k, slot) for slot in range(start, end + 1, 2)}
+        placed = _with_slots(_values(df, columns, {k for k, _ in brackets}), borders)
+        inside = defaultdict(list)
+        for row in placed.groupBy("k", "slot", F.when(_is_in(narrow, borders), F.col("v")).alias("v")).agg(F.count("*").alias("n")).collect():
+            inside[row["k"], row["slot"]].append((row["v"], row["n"]))
+
+        wide = {}
+        for k, rank in brackets:
+            left = rank
+            for slot in range(2 * len(borders[k]) + 1):
+                size = sum(n for _, n in inside[k, slot])
+                if left < size:
+                    break
+                left -= size
+            if slot % 2:
+                found[k, rank] = borders[k][slot // 2]
+            elif (k, slot) in narrow:
+                for value, n in sorted(inside[k, slot]):
+                    if left < n:
+                        found[k, rank] = value
+                        break
+                    left -= n
+            else:
+                wide[k, rank] = (slot, size, (left + 0.5) / size)
+
+        brackets, grid = {}, sorted({min(1.0, max(0.0, q + s * margin)) for _, size, q in wide.values() if size > max_collect for s in (-1, 1)})
+        near = {}
+        if grid:
+            searched = {(k, slot) for (k, _), (slot, size, _) in wide.items() if size > max_collect}
+            rows = (placed.where(_is_in(searched, borders)).groupBy("k", "slot")
+                    .agg(F.percentile_approx("v", grid, refine_accuracy).alias("near")).collect())
+            near = {(row["k"], row["slot"]): dict(zip(grid, row["near"])) for row in rows}
+        for (k, rank), (slot, size, q) in wide.items():
+            lo = borders[k][slot // 2 - 1] if slot else None
+            hi = borders[k][slot // 2] if slot // 2 < len(borders[k]) else None
+            if size > max_collect:
+                below, above = max(0.0, q - margin), min(1.0, q + margin)
+                lo = near[k, slot][below] if below > 0 else lo
+                hi = near[k, slot][above] if above < 1 else hi
+                size = (above - below + 2.0 / refine_accuracy) * size + 2
+            brackets[k, rank] = (lo, hi, size <= max_collect)
+    return found
 
 
 def exact_quantiles(
     df: DataFrame,
-    columns,
-    probs,
+    columns: list[str] | dict[str, Column],
+    probs: list[float],
     *,
     accuracy: int = 10_000,
     refine_accuracy: int = 100_000,
     max_collect: int = 20_000,
-    return_counts: bool = False,
     sort_above: int = 48,
-    extra: dict | None = None,
-):
+    extra: dict[str, Callable[[Column], Column]] | None = None,
+) -> QuantileResult | tuple[QuantileResult, dict[str, dict]]:
     """Exact interpolated quantiles of several columns.
 
-    ``columns`` is a list of column names or a dict of name -> double Column (NULL and NaN
-    are skipped). ``probs`` is one list for every column or a dict name -> list. Returns
-    ``{name: {p: value}}``; the value is None when the column has no present value. With
-    ``return_counts`` the present-value count of each column is returned as well.
+    ``columns`` is a list of column names or a dict of name -> numeric Column (NULL and NaN
+    are skipped). Returns ``{name: {p: value}}``; the value is None when the column has no
+    present value.
 
-    ``extra`` maps names to further aggregate columns computed in the first pass (means,
-    deviations, extremes); their values are written back into the same dict, saving a pass.
+    ``extra`` maps names to further aggregates of a column's present values (means, deviations,
+    extremes), computed in the first pass. Their values are then returned as well, as
+    ``{column: {name: value}}``; a column without present values has an empty dict.
 
-    A column needing more than ``sort_above`` order statistics (a dense probability grid) is
+    Columns needing more than ``sort_above`` order statistics (a dense probability grid) are
     instead sorted once across the cluster and the wanted ranks read off their positions.
     """
-    exprs = _columns(df, columns)
+    named = columns if isinstance(columns, dict) else {c: F.col(c) for c in columns}
+    exprs = [present_value(value) for value in named.values()]
+    probs = sorted({float(p) for p in probs})
+    if any(p < 0 or p > 1 for p in probs):
+        raise ValueError(f"probabilities must lie in [0, 1]: {probs}")
     if not exprs:
-        return ({}, {}) if return_counts else {}
-    plist = {k: sorted(set(float(p) for p in (probs[k] if isinstance(probs, dict) else probs)))
-             for k in exprs}
-    for k, ps in plist.items():
-        if any(p < 0 or p > 1 for p in ps):
-            raise ValueError(f"probabilities must lie in [0, 1]: {ps}")
-    keys = list(exprs)
+        return {} if extra is None else ({}, {})
     margin = 3.0 / accuracy
-
-    # Pass 1: counts and coarse brackets.
-    aggs = []
-    qgrid: dict[str, list[float]] = {}
-    for i, k in enumerate(keys):
-        qs = sorted({min(1.0, max(0.0, p + s * margin)) for p in plist[k] for s in (-1, 1)})
-        qgrid[k] = qs
-        aggs.append(F.count(exprs[k]).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(exprs[k], qs, accuracy).alias(f"a{i}"))
-    extra_names = list(extra or {})
-    aggs += [extra[n].alias(f"e{j}") for j, n in enumerate(extra_names)]
-    row = df.agg(*aggs).collect()[0]
-    for j, n in enumerate(extra_names):
-        extra[n] = row[f"e{j}"]
-
-    counts: dict[str, int] = {}
-    orders: dict[tuple[str, int], _Order] = {}
-    for i, k in enumerate(keys):
-        n = int(row[f"n{i}"])
-        counts[k] = n
-        if n == 0:
-            continue
-        approx = dict(zip(qgrid[k], row[f"a{i}"] or []))
-        for p in plist[k]:
-            h = p * (n - 1)
-            for r in {math.floor(h), math.ceil(h)}:
-                if (k, r) in orders:
-                    continue
-                ql, qh = max(0.0, p - margin), min(1.0, p + margin)
-                lo = approx.get(ql) if ql > 0 else None
-                hi = approx.get(qh) if qh < 1 else None
-                expected = (qh - ql + 2.0 / accuracy) * n + 2
-                orders[(k, r)] = _Order(k, r, lo, hi, "count", expected <= max_collect)
-
-    for k in keys:
-        ranks = [r for (kk, r) in orders if kk == k]
-        if len(ranks) > sort_above:
-            for r, v in order_statistics_by_sort(df, exprs[k], ranks).items():
-                orders[(k, r)].value, orders[(k, r)].done = v, True
-
-    # Later passes: exact counts, small interiors, finer brackets where needed.
-    while open_orders := [o for o in orders.values() if not o.done]:
-        named: dict[tuple, str] = {}
-        aggs = []
-
-        def want(sig: tuple, build) -> str:
-            if sig not in named:
-                named[sig] = f"x{len(named)}"
-                aggs.append(build().alias(named[sig]))
-            return named[sig]
-
-        for o in open_orders:
-            e = exprs[o.key]
-            if o.phase == "count":
-                if o.lo is not None:
-                    want((o.key, "<", o.lo), lambda e=e, v=o.lo: F.count_if(e < F.lit(v)))
-                    want((o.key, "<=", o.lo), lambda e=e, v=o.lo: F.count_if(e <= F.lit(v)))
-                if o.hi is not None:
-                    want((o.key, "<", o.hi), lambda e=e, v=o.hi: F.count_if(e < F.lit(v)))
-                    want((o.key, "<=", o.hi), lambda e=e, v=o.hi: F.count_if(e <= F.lit(v)))
-                if o.collect:
-                    want((o.key, "in", o.lo, o.hi),
-                         lambda e=e, lo=o.lo, hi=o.hi: F.sort_array(
-                             F.collect_list(F.when(_interior(e, lo, hi), e))))
-            else:
-                q = (o.j + 0.5) / o.m
-                m2 = 3.0 / refine_accuracy
-                qs = (max(0.0, q - m2), min(1.0, q + m2))
-                o.tried = list(qs)
-                want((o.key, "approx", o.lo, o.hi, qs),
-                     lambda e=e, lo=o.lo, hi=o.hi, qs=qs: F.percentile_approx(
-                         F.when(_interior(e, lo, hi), e), list(qs), refine_accuracy))
-        row = df.agg(*aggs).collect()[0]
-
-        for o in open_orders:
-            n = counts[o.key]
-            if o.phase == "count":
-                a = row[named[(o.key, "<", o.lo)]] if o.lo is not None else 0
-                b = row[named[(o.key, "<=", o.lo)]] if o.lo is not None else 0
-                c = row[named[(o.key, "<", o.hi)]] if o.hi is not None else n
-                d = row[named[(o.key, "<=", o.hi)]] if o.hi is not None else n
-                if o.lo is not None and a <= o.r < b:
-                    o.value, o.done = o.lo, True
-                elif o.hi is not None and c <= o.r < d:
-                    o.value, o.done = o.hi, True
-                elif b <= o.r < c:
-                    if o.collect:
-                        vals = row[named[(o.key, "in", o.lo, o.hi)]]
-                        if len(vals) == c - b:
-                            o.value, o.done = vals[o.r - b], True
-                            continue
-                    o.phase, o.m, o.j = "approx", c - b, o.r - b
-                elif o.r < a:
-                    o.lo, o.hi = None, o.lo
-                    o.phase, o.m, o.j = "approx", a, o.r
-                else:  # o.r >= d
-                    o.lo, o.hi = o.hi, None
-                    o.phase, o.m, o.j = "approx", n - d, o.r - d
-            else:
-                got = row[named[(o.key, "approx", o.lo, o.hi, tuple(o.tried))]] or []
-                ql, qh = o.tried
-                new_lo = got[0] if (ql > 0 and got) else o.lo
-                new_hi = got[1] if (qh < 1 and len(got) > 1) else o.hi
-                expected = (qh - ql + 2.0 / refine_accuracy) * o.m + 2
-                o.lo, o.hi = new_lo, new_hi
-                o.phase, o.collect = "count", expected <= max_collect
+    grid = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 1)})
+    aggs = [make(F.col("v")).alias(name) for name, make in (extra or {}).items()]
+    first = {row["k"]: row for row in _values(df, exprs, set(range(len(exprs)))).groupBy("k").agg(
+        F.count("v").alias("_n"), F.percentile_approx("v", grid, accuracy).alias("_near"), *aggs).collect()}
+
+    brackets, found = {}, {}
+    for k, row in first.items():
+        n, near = row["_n"], dict(zip(grid, row["_near"]))
+        own = {}
+        for p in probs:
+            below, above = max(0.0, p - margin), min(1.0, p + margin)
+            bracket = (near[below] if below > 0 else None, near[above] if above < 1 else None,
+                       (above - below + 2.0 / accuracy) * n + 2 <= max_collect)
+            own |= {(k, rank): bracket for rank in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
+        if len(own) > sort_above:
+            found |= {(k, rank): v for rank, v in order_statistics_by_sort(df, exprs[k], [rank for _, rank in own]).items()}
+        else:
+            brackets |= own
+    found |= _order_statistics(df, exprs, brackets, refine_accuracy, max_collect)
 
     out: QuantileResult = {}
-    for k in keys:
-        n = counts[k]
-        out[k] = {}
-        for p in plist[k]:
-            if n == 0:
-                out[k][p] = None
-                continue
-            h = p * (n - 1)
-            f, c = math.floor(h), math.ceil(h)
-            vf, vc = orders[(k, f)].value, orders[(k, c)].value
-            out[k][p] = vf + (h - f) * (vc - vf)
-    return (out, counts) if return_counts else out
+    for k, name in enumerate(named):
+        out[name] = dict.fromkeys(probs)
+        for p in probs if k in first else []:
+            h = p * (first[k]["_n"] - 1)
+            lo, hi = found[k, math.floor(h)], found[k, math.ceil(h)]
+            out[name][p] = lo + (h - math.floor(h)) * (hi - lo)
+    if extra is None:
+        return out
+    return out, {name: {x: first[k][x] for x in extra} if k in first else {} for k, name in enumerate(named)}
 
 
 def _placed_values(df: DataFrame, group: Column, value: Column) -> DataFrame:

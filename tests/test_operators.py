@@ -56,6 +56,21 @@ def test_bracketed_search_matches_brute_force_with_forced_refinement(spark):
         assert got[p] == pytest.approx(brute_quantile(vals, p), rel=1e-12)
 
 
+def test_quantiles_of_unlike_columns_in_the_same_passes(spark):
+    rng = np.random.default_rng(3)
+    spread, few = rng.normal(0, 1e6, 3000), rng.integers(-1, 2, 3000)
+    rows = [(float(x), int(y) if i % 3 else None, None, 5.0 if i == 7 else float("nan"))
+            for i, (x, y) in enumerate(zip(spread, few))]
+    df = spark.createDataFrame(rows, "spread double, few int, none double, one double").repartition(3)
+    probs = [0, 0.1, 0.5, 0.999, 1]
+    got, stats = exact_quantiles(df, df.columns, probs, accuracy=100, refine_accuracy=100, max_collect=10,
+                                 extra={"n": F.count, "top": F.max})
+    for k, name in enumerate(df.columns):
+        present = [row[k] for row in rows if row[k] is not None and not math.isnan(row[k])]
+        assert got[name] == {p: pytest.approx(brute_quantile(present, p), rel=1e-12) if present else None for p in probs}
+        assert stats[name] == ({"n": len(present), "top": max(present)} if present else {})
+
+
 def test_grouped_quantiles_keep_the_null_group(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 10.0), (None, 20.0), ("b", 7.0)], "g string, v double")
     rows = {r["g"]: r for r in grouped_exact_quantiles(df, "g", "v", [0.5]).collect()}

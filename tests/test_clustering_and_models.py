@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.operators.cluster import CellSummary, fixed_points, kmeans, kmeans_sweep
+from assayer.operators.cluster import CellSummary, fixed_points, kmeans, kmeans_many, kmeans_sweep
 from assayer.plans import modelling
 from assayer.plans.strict import prepare_strict
 from assayer.runtime import materialize
@@ -140,6 +140,24 @@ def test_later_steps_read_only_the_rows_near_borders(spark, most_cells):
     assert summary.reread and max(summary.reread) < len(points) / 2
 
 
+@pytest.mark.parametrize("most_cells", [200_000, 20_000])
+def test_slow_fits_need_few_reads(spark, most_cells):
+    """Centres that take hundreds of steps to come to rest cost no read per step, even where the fits share no summary."""
+    points = np.random.default_rng(5).random((60_000, 2))
+    summary = CellSummary.of(spark.createDataFrame(pd.DataFrame(points, columns=["a", "b"])), ["a", "b"])
+    for k, centers in fixed_points(summary, [5, 9, 14], most_cells=most_cells).items():
+        nearest = ((points[:, None, :] - np.array(centers)) ** 2).sum(2).argmin(1)
+        assert np.array(centers) == pytest.approx(np.array([points[nearest == j].mean(0) for j in range(k)]), rel=1e-9)
+    assert len(summary.reread) < 40
+
+
+def test_rows_missing_a_feature_are_left_out_of_its_fits_only(spark):
+    rows = [(0.0, 1.0), (1.0, None), (10.0, float("nan")), (11.0, 3.0), (None, 9.0)]
+    fits = kmeans_many(spark.createDataFrame(rows, "a double, b double"), {"a": (["a"], 2), "ab": (["a", "b"], 2)})
+    assert (fits["a"].centers, fits["a"].sizes, fits["a"].sse) == ([(0.5,), (10.5,)], [2, 2], 1.0)
+    assert (fits["ab"].centers, fits["ab"].sizes) == ([(0.0, 1.0), (11.0, 3.0)], [1, 1])
+
+
 def test_one_sort_serves_all_k_of_one_feature(spark):
     draw = np.random.default_rng(6)
     summary = CellSummary.of(spark.createDataFrame(pd.DataFrame({"a": draw.lognormal(3, 1, 100_000)})), ["a"])
